@@ -37,27 +37,39 @@ def format_run_time(run_time: dt.datetime | str | None = None) -> str:
     return run_time.replace(microsecond=0).isoformat(timespec="seconds")
 
 
-def declared_field(df: DataFrame, name: str) -> Column:
+def declared_field(present, name: str) -> Column:
     """A declared field with missing (null or empty) text as null.
 
-    A column the input lacks altogether is a typed null.
+    `present` is the input DataFrame or its column names; a column the input
+    lacks altogether is a typed null.
     """
-    if name in df.columns:
+    columns = present.columns if isinstance(present, DataFrame) else present
+    if name in columns:
         return F.nullif(F.col(name), F.lit(""))
     return F.lit(None).cast("string")
 
 
+def is_missing(present, name: str) -> Column:
+    """True when a declared field is null, empty or absent."""
+    columns = present.columns if isinstance(present, DataFrame) else present
+    if name in columns:
+        return F.col(name).isNull() | (F.col(name) == F.lit(""))
+    return F.lit(True)
+
+
 def missing_count(df: DataFrame, schema: SourceSchema) -> Column:
     """Number of declared fields of the row that are missing."""
+    cols = set(df.columns)
     return reduce(
         lambda a, b: a + b,
-        [declared_field(df, f).isNull().cast("int") for f in schema.fields],
+        [is_missing(cols, f).cast("int") for f in schema.fields],
     )
 
 
 def has_issues(df: DataFrame, schema: SourceSchema) -> Column:
     """True when any declared field of the row is missing."""
-    return reduce(lambda a, b: a | b, [declared_field(df, f).isNull() for f in schema.fields])
+    cols = set(df.columns)
+    return reduce(lambda a, b: a | b, [is_missing(cols, f) for f in schema.fields])
 
 
 def conform(df: DataFrame, schema: SourceSchema, keep: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:
@@ -65,8 +77,9 @@ def conform(df: DataFrame, schema: SourceSchema, keep: tuple[str, ...] = KEY_COL
 
     Columns the schema does not declare are dropped.
     """
-    keys = [c for c in keep if c in df.columns]
-    return df.select(*keys, *[declared_field(df, f).alias(f) for f in schema.fields])
+    present = set(df.columns)
+    keys = [c for c in keep if c in present]
+    return df.select(*keys, *[declared_field(present, f).alias(f) for f in schema.fields])
 
 
 def normalize_table(
@@ -83,10 +96,11 @@ def normalize_table(
     dropped, trimmed or de-duplicated.
     """
     processed_at = format_run_time(run_time)
-    keys = [c for c in keep if c in df.columns]
+    present = set(df.columns)
+    keys = [c for c in keep if c in present]
     cols = []
     for f in schema.fields:
-        c = declared_field(df, f)
+        c = declared_field(present, f)
         if f == "timestamp":
             c = normalize_timestamp(c)
         elif f == schema.decision_column:
@@ -157,9 +171,10 @@ def field_missing_profile(raw: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for s in SOURCES:
         df = raw[s.name]
+        present = set(df.columns)
         agg = df.agg(
             F.count(F.lit(1)).alias("rows"),
-            *[F.count_if(declared_field(df, f).isNull()).alias(f"m{i}") for i, f in enumerate(s.fields)],
+            *[F.count_if(is_missing(present, f)).alias(f"m{i}") for i, f in enumerate(s.fields)],
         )
         stacked = F.inline(F.array(*[
             F.struct(F.lit(f).alias("field"), F.lit(i).alias("pos"), F.col(f"m{i}").alias("missing"))

@@ -90,8 +90,9 @@ def numeric_cast_failures(tables: LogTables) -> DataFrame:
     parts = []
     for s in SOURCES:
         rows = current_source_rows(tables, s)
+        present = set(rows.columns)
         stacked = rows.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), declared_field(rows, c).alias("text"),
+            F.struct(F.lit(c).alias("column_name"), declared_field(present, c).alias("text"),
                      F.lit(kind).alias("kind"))
             for c, kind in s.numeric.items()
         ])))

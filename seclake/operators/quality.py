@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclake.operators.normalize import declared_field, missing_count
+from seclake.operators.normalize import is_missing, missing_count
 from seclake.operators.numbering import running_totals
 from seclake.schemas import SOURCES, SourceSchema
 from seclake.sources.objects import current_rows, routed_current_versions
@@ -37,8 +37,9 @@ def file_row_numbers(raw: dict[str, DataFrame]) -> DataFrame:
 
 def _missing_fields(df: DataFrame, schema: SourceSchema):
     """Array of (pos, field) for the row's missing declared fields, in schema order."""
+    present = set(df.columns)
     items = F.array(*[
-        F.when(declared_field(df, f).isNull(), F.struct(F.lit(i).alias("pos"), F.lit(f).alias("field")))
+        F.when(is_missing(present, f), F.struct(F.lit(i).alias("pos"), F.lit(f).alias("field")))
         for i, f in enumerate(schema.fields)
     ])
     return F.filter(items, lambda x: x.isNotNull())
