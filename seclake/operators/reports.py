@@ -118,10 +118,14 @@ def denied_by_country(firewall: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, "denied_count", ["country_src"], k)
 
 
-def daily_summary_unsorted(firewall: DataFrame) -> DataFrame:
-    """Per-day counts by action and byte totals, in one pass, unordered."""
+def daily_summary_unsorted(firewall: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per-day counts by action and byte totals, in one pass, unordered.
+
+    `by` adds grouping columns ahead of the day, e.g. the file version for
+    partial summaries that are later summed per day.
+    """
     action = F.col("action")
-    return firewall.groupBy(day_of().alias("day")).agg(
+    return firewall.groupBy(*(by or []), day_of().alias("day")).agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(action == ALLOW).alias("allowed"),
         F.count_if(action == DENY).alias("blocked"),
