@@ -111,9 +111,11 @@ def file_counts(raw: DataFrame, schema: SourceSchema) -> DataFrame:
 def manifest_for_source(listing: DataFrame, raw: DataFrame, schema: SourceSchema) -> DataFrame:
     """Manifest rows of `listing` (file versions of one source).
 
-    A header-only file has no rows and gets zero counts through the left join.
+    Rows are first narrowed to the listed versions (a left-semi join), then
+    aggregated per file; a header-only file has no rows and gets zero counts
+    through the left join.
     """
-    counts = file_counts(raw, schema)
+    counts = file_counts(current_rows(raw, listing), schema)
     return listing.join(counts, ["object_key", "version_id"], "left").select(
         "object_key", "version_id",
         F.lit(schema.name).alias("source"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,6 @@ def open_lake(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet
     return lake
 
 
-def _collect_keys(df: DataFrame) -> list[str]:
-    """Object keys of a small per-file frame (bounded by the files in a run)."""
-    return [r["object_key"] for r in df.select("object_key").distinct().collect()]
-
-
 def ingest_versions(
     spark: SparkSession,
     tables: LogTables,
@@ -55,42 +51,56 @@ def ingest_versions(
     event_time, size_bytes and the ordering pair `_latest`.
     """
     processed_at = format_run_time(run_time)
-    before = L.read_manifest(spark, lake).select("object_key", F.col("version_id").alias("_prev_version"))
-    manifests = []
-    for schema in SOURCES:
-        if sources is not None and schema.name not in sources:
-            continue
-        v = versions.where(F.col("source") == schema.name).select(
+    chosen = [s for s in SOURCES if sources is None or s.name in sources]
+    per_source = {
+        s.name: versions.where(F.col("source") == s.name).select(
             "object_key", "version_id", "size_bytes", "event_time", "_latest"
         )
-        raw = tables.raw_for(schema)
-        manifest = manifest_for_source(v.drop("_latest"), raw, schema).join(
+        for s in chosen
+    }
+    # The manifest (one row per file) is used four times below; keep it.
+    manifest = reduce(DataFrame.unionByName, [
+        manifest_for_source(v.drop("_latest"), tables.raw_for(s), s).join(
             v.select("object_key", "version_id", "_latest"), ["object_key", "version_id"]
         )
-        # Files ingested before under another version whose new version has
-        # no rows (or no issues) need their old partition cleared.
-        replaced = manifest.join(before, "object_key").where(F.col("_prev_version") != F.col("version_id"))
-        emptied = replaced.where(F.col("record_count") == 0)
-        issue_free = replaced.where(F.col("issues_count") == 0)
-        emptied_keys, issue_free_keys = _collect_keys(emptied), _collect_keys(issue_free)
-
-        rows = current_rows(raw, v)
-        L.write_processed(lake, schema, normalize_table(rows, schema, processed_at), emptied_keys)
-        L.write_issues(lake, issues_for_source(rows, schema), issue_free_keys)
-        manifests.append(manifest)
-
-    if not manifests:
-        return spark.createDataFrame([], L.MANIFEST_LOG_SCHEMA)
-    manifest = reduce(DataFrame.unionByName, manifests)
-    L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), lake, "manifest")
-    L.append_log(
-        manifest.select(
-            "object_key", "version_id",
-            F.to_timestamp(F.lit(processed_at)).alias("ingested_at"),
-        ),
-        lake, "state",
-    )
-    L.refresh_lake(spark, lake)
+        for s, v in ((source_schema(n), v) for n, v in per_source.items())
+    ]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Per source: files, rows and issues in this run, plus the files that
+        # replace an earlier version and now have no rows or no issues; those
+        # need their old partitions cleared. Bounded by the files of the run.
+        before = L.read_manifest(spark, lake).select("object_key", F.col("version_id").alias("_prev"))
+        replaced = manifest.join(before, "object_key").where(F.col("_prev") != F.col("version_id"))
+        totals = {r["source"]: r for r in manifest.groupBy("source").agg(
+            F.count(F.lit(1)).alias("files"), F.sum("record_count").alias("rows"),
+            F.sum("issues_count").alias("issues")).collect()}
+        cleared = replaced.where((F.col("record_count") == 0) | (F.col("issues_count") == 0)).select(
+            "source", "object_key", "record_count", "issues_count").collect()
+
+        for name, v in per_source.items():
+            if name not in totals:
+                continue
+            schema = source_schema(name)
+            emptied = [r["object_key"] for r in cleared if r["source"] == name and r["record_count"] == 0]
+            issue_free = [r["object_key"] for r in cleared if r["source"] == name and r["issues_count"] == 0]
+            rows = current_rows(tables.raw_for(schema), v)
+            if totals[name]["rows"] or emptied:
+                L.write_processed(lake, schema, normalize_table(rows, schema, processed_at), emptied)
+            if totals[name]["issues"] or issue_free:
+                L.write_issues(lake, issues_for_source(rows, schema), issue_free)
+
+        if totals:
+            L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), lake, "manifest")
+            L.append_log(
+                manifest.select(
+                    "object_key", "version_id",
+                    F.to_timestamp(F.lit(processed_at)).alias("ingested_at"),
+                ),
+                lake, "state",
+            )
+            L.refresh_lake(spark, lake)
+    finally:
+        manifest.unpersist()
     return manifest
 
 

@@ -154,6 +154,7 @@ class ManifestBatches:
 
 def run_manifest_stream(spark: SparkSession, notifications: str, tables: LogTables, lake: L.Lake,
                         checkpoint: str, files_per_batch: int = 1):
+    """Start the manifest stream; with `availableNow` it stops when caught up."""
     return (
         notification_stream(spark, notifications, files_per_batch)
         .writeStream.foreachBatch(ManifestBatches(tables, lake))
@@ -164,6 +165,7 @@ def run_manifest_stream(spark: SparkSession, notifications: str, tables: LogTabl
 
 
 def manifest_result(spark: SparkSession, lake: L.Lake) -> DataFrame:
+    """The manifest the stream maintains: one current row per log file."""
     return L.read_manifest(spark, lake).select(*L.MANIFEST_COLUMNS)
 
 
@@ -229,6 +231,7 @@ def current_daily_summary(spark: SparkSession, lake: L.Lake) -> DataFrame:
 
 def run_daily_summary_stream(spark: SparkSession, notifications: str, tables: LogTables, lake: L.Lake,
                              checkpoint: str, files_per_batch: int = 1):
+    """Start the daily-summary stream; with `availableNow` it stops when caught up."""
     return (
         notification_stream(spark, notifications, files_per_batch)
         .writeStream.foreachBatch(DailySummaryBatches(tables, lake))
@@ -239,6 +242,7 @@ def run_daily_summary_stream(spark: SparkSession, notifications: str, tables: Lo
 
 
 def daily_summary_result(spark: SparkSession, lake: L.Lake) -> DataFrame:
+    """The daily summary as of the last processed micro-batch."""
     path = lake.location("daily_summary")
     if not L.path_exists(spark, path):
         return spark.createDataFrame([], PARTIALS_SCHEMA).select(
