@@ -27,29 +27,22 @@ YEAR_FIRST = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:\s+|[Tt])[0-9]{1,2}:[0-
 DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\s+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
-def _pad2(c: Column) -> Column:
-    return F.lpad(c, 2, "0")
-
-
 def canonical_timestamp(raw: Column) -> Column:
     """The ISO text of an accepted log time, or null when it is not accepted.
 
-    Both forms split into six digit runs; only their order differs. The padded
-    text must also cast to a real `timestamp_ntz`, which rejects impossible
-    dates, hour 24 and second 60.
+    The regular expressions decide the form; a day-first value is reordered
+    to year-first and the separator becomes one space. Spark's cast to
+    `timestamp_ntz` then checks the calendar (it rejects impossible dates,
+    hour 24 and second 60, and pads one-digit fields), and its text form,
+    with `T` for the space, is the ISO rewrite. No time zone is involved.
     """
-    parts = F.split(raw, "[^0-9]+")
     year_first = raw.rlike(YEAR_FIRST)
     day_first = raw.rlike(DAY_FIRST)
-    year = F.when(year_first, parts[0]).otherwise(parts[2])
-    day = F.when(year_first, parts[2]).otherwise(parts[0])
-    date_text = F.concat(year, F.lit("-"), _pad2(parts[1]), F.lit("-"), _pad2(day))
-    time_text = F.concat(_pad2(parts[3]), F.lit(":"), _pad2(parts[4]), F.lit(":"), _pad2(parts[5]))
-    valid = F.concat(date_text, F.lit(" "), time_text).try_cast("timestamp_ntz").isNotNull()
-    return F.when(
-        (year_first | day_first) & valid,
-        F.concat(date_text, F.lit("T"), time_text),
+    unified = (
+        F.when(year_first, F.regexp_replace(raw, r"(?:\s+|[Tt])", " "))
+        .when(day_first, F.regexp_replace(raw, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+", "$3-$2-$1 "))
     )
+    return F.translate(unified.try_cast("timestamp_ntz").cast("string"), " ", "T")
 
 
 def normalize_timestamp(raw: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclake.functions.numbers import strict_number
-from seclake.functions.timestamps import normalize_timestamp
+from seclake.functions.timestamps import canonical_timestamp, normalize_timestamp
 from seclake.functions.vocabulary import normalize_action
 from seclake.schemas import METADATA_FIELDS, SOURCES, SourceSchema, source_schema
 
@@ -88,30 +88,39 @@ def normalize_table(
     run_time: dt.datetime | str | None = None,
     keep: tuple[str, ...] = KEY_COLUMNS,
 ) -> DataFrame:
-    """Normalise a whole raw table of one source in a single projection.
+    """Normalise a whole raw table of one source; no shuffle.
 
     Declared fields are conformed, `timestamp` is rewritten as ISO text when
     accepted, the decision column (action or status) is unified, and
     `_source`, `_processed_at` and `_has_issues` are appended. No row is
     dropped, trimmed or de-duplicated.
+
+    Conforming is its own projection, so the rewrites below see plain
+    columns and Catalyst evaluates each shared sub-expression (the time
+    split, the form checks) once per row.
     """
     processed_at = format_run_time(run_time)
     present = set(df.columns)
     keys = [c for c in keep if c in present]
+    conformed = df.select(
+        *keys,
+        *[declared_field(present, f).alias(f) for f in schema.fields],
+        has_issues(df, schema).alias("_has_issues"),
+    )
     cols = []
     for f in schema.fields:
-        c = declared_field(present, f)
+        c = F.col(f)
         if f == "timestamp":
-            c = normalize_timestamp(c)
+            c = F.coalesce(canonical_timestamp(c), c)
         elif f == schema.decision_column:
             c = normalize_action(c)
         cols.append(c.alias(f))
-    return df.select(
+    return conformed.select(
         *keys,
         *cols,
         F.lit(schema.name).alias("_source"),
         F.lit(processed_at).alias("_processed_at"),
-        has_issues(df, schema).alias("_has_issues"),
+        "_has_issues",
     )
 
 
