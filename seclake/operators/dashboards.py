@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seclake.functions.ratios import safe_ratio
+from seclake.functions.vocabulary import DENY
 from seclake.operators import measures as M
 
 # Severity levels in heatmap column order.
@@ -51,16 +53,71 @@ def vpn_kpis(sessions: DataFrame, failed: DataFrame) -> DataFrame:
     )
 
 
-def _first_row(report: DataFrame, metric: str, subject: str, value: str) -> DataFrame:
-    """The report's rank-one row as (metric, subject, value); none if empty."""
-    return report.limit(1).select(
-        F.lit(metric).alias("metric"),
-        F.col(subject).cast("string").alias("subject"),
-        F.col(value).cast("double").alias("value"),
+def _leader(df: DataFrame, key: str, metric: str, name: str) -> DataFrame:
+    """The rank-one row of `df` as (metric, subject, value): largest `metric`
+    (nulls below every number), ties broken by `key` ascending with null
+    last. A partial `min_by` aggregate, so it never sorts a whole group; no
+    row when `df` is empty.
+    """
+    order = F.struct(
+        F.col(metric).isNull().alias("_m_null"),
+        (-F.col(metric)).alias("_m"),
+        F.col(key).isNull().alias("_k_null"),
+        F.col(key).alias("_k"),
+    )
+    best = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.struct(F.col(key).cast("string").alias("s"), F.col(metric).cast("double").alias("v")), order).alias("b"),
     )
+    return best.where(F.col("_n") > 0).select(
+        F.lit(name).alias("metric"), F.col("b.s").alias("subject"), F.col("b.v").alias("value")
+    )
+
 
+def key_findings(firewall: DataFrame, vpn_failed: DataFrame, flow: DataFrame) -> DataFrame:
+    """Headline findings: totals, block rate and each report's leader.
 
-def key_findings(
+    All firewall findings come from one scan: a GROUPING SETS aggregate over
+    (src_ip), (country_src) and () counts denials, bytes and events per
+    group, and each leader is a partial `min_by` over its grouping set.
+    `vpn_failed` is the failed-login report (its top users); `flow` holds
+    typed flow rows. A metric whose report would be empty has no row.
+    """
+    deny = F.col("action") == DENY
+    sets = firewall.groupingSets([["src_ip"], ["country_src"], []], "src_ip", "country_src").agg(
+        F.grouping_id().alias("g"),
+        F.count_if(deny).alias("denied"),
+        F.sum(F.col("bytes_sent") + F.col("bytes_received")).alias("bytes"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    by_ip, by_country, overall = (sets.where(F.col("g") == g) for g in (1, 2, 3))
+    totals = overall.select(
+        F.inline(F.array(
+            F.struct(F.lit("total_events").alias("metric"), F.lit(None).cast("string").alias("subject"),
+                     F.col("events").cast("double").alias("value")),
+            F.struct(F.lit("block_rate").alias("metric"), F.lit(None).cast("string").alias("subject"),
+                     safe_ratio(F.col("denied"), F.col("events")).alias("value")),
+        ))
+    )
+    rejected = flow.where(F.col("action") == DENY).groupBy("dst_port").agg(F.count(F.lit(1)).alias("n"))
+    failed_total = vpn_failed.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("failed_attempts").cast("double").alias("value"),
+    ).where(F.col("_n") > 0)
+    rows = [
+        totals,
+        _leader(by_ip.where(F.col("denied") > 0), "src_ip", "denied", "top_blocked_ip"),
+        _leader(by_country.where(F.col("denied") > 0), "country_src", "denied", "top_denied_country"),
+        _leader(rejected, "dst_port", "n", "top_rejected_port"),
+        _leader(vpn_failed, "user", "failed_attempts", "top_failed_user"),
+        failed_total.select(F.lit("total_failed_auth").alias("metric"), F.lit(None).cast("string").alias("subject"),
+                            "value"),
+        _leader(by_ip, "src_ip", "bytes", "top_talker"),
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def key_findings_from_reports(
     daily: DataFrame,
     top_blocked: DataFrame,
     denied_country: DataFrame,
@@ -68,11 +125,8 @@ def key_findings(
     failed: DataFrame,
     talkers: DataFrame,
 ) -> DataFrame:
-    """Headline findings: totals, block rate and each report's leader.
-
-    Each input report is already in its rank order, so its first row is the
-    leader; an empty report contributes no row.
-    """
+    """Key findings from already computed reports (for example the exported
+    files): totals from the daily summary and each report's leader."""
     rate = M.block_rate(daily).crossJoin(daily.agg(F.count(F.lit(1)).alias("_n"))).where(F.col("_n") > 0)
     failed_sum = failed.agg(
         F.count(F.lit(1)).alias("_n"),
@@ -83,12 +137,12 @@ def key_findings(
                     F.col("total_events").cast("double").alias("value")),
         rate.select(F.lit("block_rate").alias("metric"), F.lit(None).cast("string").alias("subject"),
                     F.col("block_rate").alias("value")),
-        _first_row(top_blocked, "top_blocked_ip", "src_ip", "blocked_count"),
-        _first_row(denied_country, "top_denied_country", "country_src", "denied_count"),
-        _first_row(rejected_ports, "top_rejected_port", "dst_port", "rejected_count"),
-        _first_row(failed, "top_failed_user", "user", "failed_attempts"),
+        _leader(top_blocked, "src_ip", "blocked_count", "top_blocked_ip"),
+        _leader(denied_country, "country_src", "denied_count", "top_denied_country"),
+        _leader(rejected_ports, "dst_port", "rejected_count", "top_rejected_port"),
+        _leader(failed, "user", "failed_attempts", "top_failed_user"),
         failed_sum.select(F.lit("total_failed_auth").alias("metric"), F.lit(None).cast("string").alias("subject"),
                           "value"),
-        _first_row(talkers, "top_talker", "src_ip", "total_bytes"),
+        _leader(talkers, "src_ip", "total_bytes", "top_talker"),
     ]
     return reduce(DataFrame.unionByName, rows)

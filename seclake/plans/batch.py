@@ -320,14 +320,8 @@ def vpn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key findings: totals, block rate and each report's leader."""
     t = load_tables(spark, data_dir)
-    fw, vpn, flow = typed_rows(t, "firewall"), typed_rows(t, "vpn"), typed_rows(t, "vpc-flow")
     return D.key_findings(
-        R.daily_summary_unsorted(fw),
-        R.top_blocked_ips(fw),
-        R.denied_by_country(fw),
-        R.vpc_rejected_ports(flow),
-        R.vpn_failed_auth(vpn),
-        R.top_talkers(fw),
+        typed_rows(t, "firewall"), R.vpn_failed_auth(typed_rows(t, "vpn")), typed_rows(t, "vpc-flow")
     )
 
 

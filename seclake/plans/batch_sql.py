@@ -489,3 +489,27 @@ FROM (
 
 
 HEADER_CONFORMANCE_SQL = _header_sql()
+
+KEY_FINDINGS_SQL = _with(VERSIONS_CTE, FW, VPN, FLOW, _DAILY, _FAILED) + """
+SELECT 'total_events' AS metric, CAST(NULL AS VARCHAR) AS subject, CAST(sum(total_events) AS DOUBLE) AS value
+FROM daily HAVING count(*) > 0
+UNION ALL
+SELECT 'block_rate', NULL, coalesce(CAST(sum(blocked) AS DOUBLE) / nullif(sum(total_events), 0), 0.0)
+FROM daily HAVING count(*) > 0
+UNION ALL
+SELECT * FROM (SELECT 'top_blocked_ip', src_ip, CAST(count(*) AS DOUBLE) AS n FROM fw WHERE action = 'DENY'
+               GROUP BY src_ip ORDER BY n DESC, src_ip ASC NULLS LAST LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'top_denied_country', country_src, CAST(count(*) AS DOUBLE) AS n FROM fw WHERE action = 'DENY'
+               GROUP BY country_src ORDER BY n DESC, country_src ASC NULLS LAST LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'top_rejected_port', CAST(dst_port AS VARCHAR), CAST(count(*) AS DOUBLE) AS n FROM flow
+               WHERE action = 'DENY' GROUP BY dst_port ORDER BY n DESC, dst_port ASC NULLS LAST LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'top_failed_user', "user", CAST(failed_attempts AS DOUBLE) FROM failed
+               ORDER BY failed_attempts DESC, "user" ASC NULLS LAST LIMIT 1)
+UNION ALL
+SELECT 'total_failed_auth', NULL, CAST(sum(failed_attempts) AS DOUBLE) FROM failed HAVING count(*) > 0
+UNION ALL
+SELECT * FROM (SELECT 'top_talker', src_ip, CAST(sum(bytes_sent + bytes_received) AS DOUBLE) AS b FROM fw
+               GROUP BY src_ip ORDER BY b DESC NULLS LAST, src_ip ASC NULLS LAST LIMIT 1)"""

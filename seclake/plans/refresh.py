@@ -54,7 +54,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, run_time=None) -> Data
         "executive_kpis": D.executive_kpis(reports["daily_summary"]),
         "severity_heatmap": D.severity_heatmap(reports["severity_by_hour"]),
         "vpn_kpis": D.vpn_kpis(reports["vpn_sessions"], reports["vpn_failed_auth"]),
-        "key_findings": D.key_findings(
+        "key_findings": D.key_findings_from_reports(
             reports["daily_summary"], reports["top_blocked_ips"], reports["denied_by_country"],
             reports["vpc_rejected_ports"], reports["vpn_failed_auth"], reports["top_talkers"],
         ),

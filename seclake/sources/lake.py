@@ -115,7 +115,14 @@ def refresh_lake(spark: SparkSession, lake: Lake) -> None:
 
 
 def _insert_overwrite(df: DataFrame, table: str) -> None:
+    """Dynamic partition overwrite of `table` with `df`.
+
+    Rows are first rebalanced by file: each output partition gets few, large
+    files, and AQE splits a file that holds a large share of the rows over
+    several tasks instead of one.
+    """
     spark = df.sparkSession
+    df = df.hint("rebalance", "object_key")
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")

@@ -54,6 +54,7 @@ CASES = {
     "gateway_imbalance_overall": ("GATEWAY_IMBALANCE_OVERALL_SQL", False),
     "severity_heatmap": ("SEVERITY_HEATMAP_SQL", True),
     "vpn_kpis": ("VPN_KPIS_SQL", False),
+    "key_findings": ("KEY_FINDINGS_SQL", False),
 }
 
 FOLDERS = ("sf0.01", "odd")
