@@ -20,15 +20,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seclake.functions.sqltext import ident, present, raw_text
+
 # Year-first form: date, `T`/`t` or white space, time. `\z` anchors at the
 # very end, so a trailing line break does not match.
 YEAR_FIRST = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:\s+|[Tt])[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 # Day-first form: day/month/year, white space, time.
 DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\s+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+# The date-time separator of the year-first form, and the day-first date.
+SEPARATOR = r"(?:\s+|[Tt])"
+DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+"
 
 
-def canonical_timestamp(raw: Column) -> Column:
-    """The ISO text of an accepted log time, or null when it is not accepted.
+def canonical_timestamp_sql(x: str) -> str:
+    """SQL for the ISO text of an accepted log time `x`, else null.
 
     The regular expressions decide the form; a day-first value is reordered
     to year-first and the separator becomes one space. Spark's cast to
@@ -36,24 +41,27 @@ def canonical_timestamp(raw: Column) -> Column:
     hour 24 and second 60, and pads one-digit fields), and its text form,
     with `T` for the space, is the ISO rewrite. No time zone is involved.
     """
-    year_first = raw.rlike(YEAR_FIRST)
-    day_first = raw.rlike(DAY_FIRST)
     unified = (
-        F.when(year_first, F.regexp_replace(raw, r"(?:\s+|[Tt])", " "))
-        .when(day_first, F.regexp_replace(raw, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+", "$3-$2-$1 "))
+        f"CASE WHEN {x} RLIKE {raw_text(YEAR_FIRST)} THEN regexp_replace({x}, {raw_text(SEPARATOR)}, ' ') "
+        f"WHEN {x} RLIKE {raw_text(DAY_FIRST)} THEN regexp_replace({x}, {raw_text(DAY_FIRST_DATE)}, '$3-$2-$1 ') END"
     )
-    return F.translate(unified.try_cast("timestamp_ntz").cast("string"), " ", "T")
+    return f"translate(CAST(TRY_CAST({unified} AS TIMESTAMP_NTZ) AS STRING), ' ', 'T')"
+
+
+def canonical_timestamp(col: str) -> Column:
+    """The ISO text of the accepted log time in column `col`, else null."""
+    return F.expr(canonical_timestamp_sql(ident(col)))
 
 
-def normalize_timestamp(raw: Column) -> Column:
+def normalize_timestamp(col: str) -> Column:
     """Rewrite an accepted log time as ISO text; keep any other text unchanged.
 
     Null and empty text give null. Applying it twice gives the same value.
     """
-    present = F.nullif(raw, F.lit(""))
-    return F.coalesce(canonical_timestamp(present), present)
+    x = present(ident(col))
+    return F.expr(f"coalesce({canonical_timestamp_sql(x)}, {x})")
 
 
-def log_day(timestamp: Column) -> Column:
+def log_day(col: str) -> Column:
     """`YYYY-MM-DD` of an accepted (raw or normalised) time, else null."""
-    return F.substring(canonical_timestamp(timestamp), 1, 10)
+    return F.expr(f"substring({canonical_timestamp_sql(ident(col))}, 1, 10)")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seclake.functions.sqltext import ident, present, text
+
 # Upper-cased decision word -> unified word. Words not listed keep their
 # upper-cased spelling (RESET, SESSION_START, SESSION_END, QUARANTINE, ...).
 ACTION_VOCABULARY = {
@@ -26,17 +28,17 @@ ACTION_VOCABULARY = {
 ALLOW, DENY, DROP, RESET, SUCCESS, FAIL = "ALLOW", "DENY", "DROP", "RESET", "SUCCESS", "FAIL"
 
 
-def normalize_action(raw: Column) -> Column:
-    """Upper-case a decision word and map it onto the unified vocabulary.
-
-    A literal-keyed CASE keeps it inside whole-stage code generation. Null and
-    empty text give null. Applying it twice gives the same value.
-    """
-    upper = F.upper(F.nullif(raw, F.lit("")))
-    expr = None
-    for word, unified in ACTION_VOCABULARY.items():
-        if word == unified:
-            continue
-        cond = upper == F.lit(word)
-        expr = F.when(cond, F.lit(unified)) if expr is None else expr.when(cond, F.lit(unified))
-    return expr.otherwise(upper)
+def normalize_action_sql(x: str) -> str:
+    """SQL that upper-cases decision word `x` and unifies it; a literal-keyed
+    CASE that stays inside generated code. Null and empty give null."""
+    upper = f"upper({present(x)})"
+    whens = " ".join(
+        f"WHEN {text(word)} THEN {text(unified)}"
+        for word, unified in ACTION_VOCABULARY.items() if word != unified
+    )
+    return f"CASE {upper} {whens} ELSE {upper} END"
+
+
+def normalize_action(col: str) -> Column:
+    """Unified decision word of column `col`. Applying it twice changes nothing."""
+    return F.expr(normalize_action_sql(ident(col)))

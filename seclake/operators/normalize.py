@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclake.functions.numbers import strict_number
-from seclake.functions.timestamps import canonical_timestamp, normalize_timestamp
+from seclake.functions.sqltext import ident
+from seclake.functions.timestamps import canonical_timestamp_sql, normalize_timestamp
 from seclake.functions.vocabulary import normalize_action
 from seclake.schemas import METADATA_FIELDS, SOURCES, SourceSchema, source_schema
 
@@ -44,32 +45,33 @@ def declared_field(present, name: str) -> Column:
     lacks altogether is a typed null.
     """
     columns = present.columns if isinstance(present, DataFrame) else present
-    if name in columns:
-        return F.nullif(F.col(name), F.lit(""))
-    return F.lit(None).cast("string")
+    return F.expr(_declared_sql(columns, name))
+
+
+def _declared_sql(columns, name: str) -> str:
+    return f"NULLIF({ident(name)}, '')" if name in columns else "CAST(NULL AS STRING)"
+
+
+def _missing_sql(columns, name: str) -> str:
+    return f"({ident(name)} IS NULL OR {ident(name)} = '')" if name in columns else "true"
 
 
 def is_missing(present, name: str) -> Column:
     """True when a declared field is null, empty or absent."""
     columns = present.columns if isinstance(present, DataFrame) else present
-    if name in columns:
-        return F.col(name).isNull() | (F.col(name) == F.lit(""))
-    return F.lit(True)
+    return F.expr(_missing_sql(columns, name))
 
 
 def missing_count(df: DataFrame, schema: SourceSchema) -> Column:
     """Number of declared fields of the row that are missing."""
     cols = set(df.columns)
-    return reduce(
-        lambda a, b: a + b,
-        [is_missing(cols, f).cast("int") for f in schema.fields],
-    )
+    return F.expr(" + ".join(f"CAST({_missing_sql(cols, f)} AS INT)" for f in schema.fields))
 
 
 def has_issues(df: DataFrame, schema: SourceSchema) -> Column:
     """True when any declared field of the row is missing."""
     cols = set(df.columns)
-    return reduce(lambda a, b: a | b, [is_missing(cols, f) for f in schema.fields])
+    return F.expr(" OR ".join(_missing_sql(cols, f) for f in schema.fields))
 
 
 def conform(df: DataFrame, schema: SourceSchema, keep: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:
@@ -111,9 +113,9 @@ def normalize_table(
     for f in schema.fields:
         c = F.col(f)
         if f == "timestamp":
-            c = F.coalesce(canonical_timestamp(c), c)
+            c = F.expr(f"coalesce({canonical_timestamp_sql(ident(f))}, {ident(f)})")
         elif f == schema.decision_column:
-            c = normalize_action(c)
+            c = normalize_action(f)
         cols.append(c.alias(f))
     return conformed.select(
         *keys,
@@ -132,7 +134,7 @@ def apply_types(df: DataFrame, schema: SourceSchema) -> DataFrame:
     cols = []
     for c in df.columns:
         kind = schema.numeric.get(c)
-        cols.append(strict_number(F.col(c), kind).alias(c) if kind else F.col(c))
+        cols.append(strict_number(c, kind).alias(c) if kind else F.col(c))
     return df.select(*cols)
 
 
@@ -160,14 +162,14 @@ def all_sources_long(raw: dict[str, DataFrame], column_for) -> DataFrame:
 def normalize_timestamps_long(raw: dict[str, DataFrame]) -> DataFrame:
     """Every row of the three raw tables with its time text and its ISO form."""
     return all_sources_long(raw, lambda s: "timestamp").withColumn(
-        "normalized", normalize_timestamp(F.col("raw"))
+        "normalized", normalize_timestamp("raw")
     )
 
 
 def normalize_actions_long(raw: dict[str, DataFrame]) -> DataFrame:
     """Every row of the three raw tables with its decision word, unified."""
     return all_sources_long(raw, lambda s: s.decision_column).withColumn(
-        "normalized", normalize_action(F.col("raw"))
+        "normalized", normalize_action("raw")
     )
 
 

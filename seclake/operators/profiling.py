@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from seclake.functions.numbers import strict_number
 from seclake.functions.paths import file_date
 from seclake.functions.ratios import safe_ratio
-from seclake.functions.timestamps import canonical_timestamp
+from seclake.functions.sqltext import ident, present
+from seclake.functions.timestamps import canonical_timestamp_sql
 from seclake.functions.vocabulary import normalize_action
 from seclake.operators.normalize import declared_field
 from seclake.operators.quality import current_source_rows
@@ -30,8 +31,8 @@ def late_rows(tables: LogTables) -> DataFrame:
     parts = []
     for s in SOURCES:
         rows = current_source_rows(tables, s)
-        day = F.substring(canonical_timestamp(declared_field(rows, "timestamp")), 1, 10).try_cast("date")
-        fdate = file_date(F.col("object_key"))
+        day = F.expr(f"TRY_CAST(substring({canonical_timestamp_sql(present(ident('timestamp')))}, 1, 10) AS DATE)")
+        fdate = file_date("object_key")
         parts.append(
             rows.select(F.lit(s.name).alias("source"), fdate.alias("file_date"), day.alias("_day"))
             .groupBy("source", "file_date")
@@ -50,9 +51,9 @@ def unparsed_timestamps(tables: LogTables) -> DataFrame:
     parts = []
     for s in SOURCES:
         rows = current_source_rows(tables, s)
-        ts = declared_field(rows, "timestamp")
+        ts = present(ident("timestamp"))
         parts.append(
-            rows.where(ts.isNotNull() & canonical_timestamp(ts).isNull())
+            rows.where(F.expr(f"{ts} IS NOT NULL AND {canonical_timestamp_sql(ts)} IS NULL"))
             .groupBy(F.lit(s.name).alias("source"), F.col("timestamp").alias("value"))
             .agg(
                 F.count(F.lit(1)).alias("rows"),
@@ -74,7 +75,7 @@ def action_vocabulary(tables: LogTables) -> DataFrame:
         parts.append(
             rows.groupBy(F.lit(s.name).alias("source"), raw.alias("raw"))
             .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("normalized", normalize_action(F.col("raw")))
+            .withColumn("normalized", normalize_action("raw"))
             .select("source", "raw", "normalized", "rows")
         )
     return reduce(DataFrame.unionByName, parts)
@@ -96,9 +97,9 @@ def numeric_cast_failures(tables: LogTables) -> DataFrame:
                      F.lit(kind).alias("kind"))
             for c, kind in s.numeric.items()
         ])))
-        failed = F.when(F.col("kind") == "int", strict_number(F.col("text"), "int").isNull()) \
-            .when(F.col("kind") == "bigint", strict_number(F.col("text"), "bigint").isNull()) \
-            .otherwise(strict_number(F.col("text"), "double").isNull())
+        failed = F.when(F.col("kind") == "int", strict_number("text", "int").isNull()) \
+            .when(F.col("kind") == "bigint", strict_number("text", "bigint").isNull()) \
+            .otherwise(strict_number("text", "double").isNull())
         flagged = stacked.where(F.col("text").isNotNull()).withColumn("_failed", failed)
         parts.append(
             flagged.groupBy(F.lit(s.name).alias("source"), "column_name").agg(
@@ -125,7 +126,7 @@ def issue_rate_by_day(manifest: DataFrame) -> DataFrame:
     """Per source and file date: files, rows, flagged rows, missing fields and
     the flagged share of rows.
     """
-    agg = manifest.groupBy("source", file_date(F.col("object_key")).alias("file_date")).agg(
+    agg = manifest.groupBy("source", file_date("object_key").alias("file_date")).agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("record_count").cast("bigint").alias("rows"),
         F.sum("flagged_rows").cast("bigint").alias("flagged"),

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclake.operators.normalize import is_missing, missing_count
+from seclake.functions.sqltext import ident, text
+from seclake.operators.normalize import missing_count
 from seclake.operators.numbering import running_totals
 from seclake.schemas import SOURCES, SourceSchema
 from seclake.sources.objects import current_rows, routed_current_versions
@@ -38,11 +39,12 @@ def file_row_numbers(raw: dict[str, DataFrame]) -> DataFrame:
 def _missing_fields(df: DataFrame, schema: SourceSchema):
     """Array of (pos, field) for the row's missing declared fields, in schema order."""
     present = set(df.columns)
-    items = F.array(*[
-        F.when(is_missing(present, f), F.struct(F.lit(i).alias("pos"), F.lit(f).alias("field")))
+    items = ", ".join(
+        (f"IF({ident(f)} IS NULL OR {ident(f)} = '', named_struct('pos', {i}, 'field', {text(f)}), NULL)"
+         if f in present else f"named_struct('pos', {i}, 'field', {text(f)})")
         for i, f in enumerate(schema.fields)
-    ])
-    return F.filter(items, lambda x: x.isNotNull())
+    )
+    return F.expr(f"filter(array({items}), x -> x IS NOT NULL)")
 
 
 def current_source_rows(tables: LogTables, schema: SourceSchema) -> DataFrame:

@@ -26,7 +26,7 @@ def select_input_objects(events: DataFrame) -> DataFrame:
     version's latest (event_time, sequencer) for choosing current versions.
     """
     return (
-        events.where(is_log_object(F.col("object_key")))
+        events.where(is_log_object("object_key"))
         .groupBy("object_key", "version_id")
         .agg(
             F.min("event_time").alias("first_seen"),
@@ -47,9 +47,9 @@ def input_objects(events: DataFrame) -> DataFrame:
 def route_objects(events: DataFrame) -> DataFrame:
     """One row per selected key with its source, or null when none matches."""
     return (
-        events.where(is_log_object(F.col("object_key")))
+        events.where(is_log_object("object_key"))
         .select("object_key").distinct()
-        .withColumn("source", route_source(F.col("object_key")))
+        .withColumn("source", route_source("object_key"))
     )
 
 
@@ -79,7 +79,7 @@ def current_versions(events: DataFrame) -> DataFrame:
             F.col("v.size_bytes").alias("size_bytes"),
             F.col("v.header").alias("header"),
             F.col("v._latest").alias("_latest"),
-            route_source(F.col("object_key")).alias("source"),
+            route_source("object_key").alias("source"),
         )
     )
 

@@ -51,7 +51,7 @@ def batch_versions(batch: DataFrame) -> DataFrame:
     ordering pair `_latest` (event_time, sequencer).
     """
     per_version = (
-        batch.where(is_log_object(F.col("object_key")))
+        batch.where(is_log_object("object_key"))
         .groupBy("object_key", "version_id")
         .agg(
             F.min("event_time").alias("event_time"),
@@ -63,7 +63,7 @@ def batch_versions(batch: DataFrame) -> DataFrame:
         per_version.groupBy("object_key")
         .agg(F.max_by(F.struct("version_id", "event_time", "size_bytes", "_latest"), "_latest").alias("v"))
         .select("object_key", "v.*")
-        .withColumn("source", route_source(F.col("object_key")))
+        .withColumn("source", route_source("object_key"))
     )
 
 

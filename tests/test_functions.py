@@ -46,8 +46,9 @@ def test_normalize_timestamp(spark, tz):
     spark.conf.set("spark.sql.session.timeZone", tz)
     try:
         df = spark.createDataFrame([(a,) for a, _ in TIMES], "raw string")
-        got = [r[0] for r in df.select(normalize_timestamp(F.col("raw"))).collect()]
-        again = [r[0] for r in df.select(normalize_timestamp(normalize_timestamp(F.col("raw")))).collect()]
+        got = [r[0] for r in df.select(normalize_timestamp("raw")).collect()]
+        once = df.select(normalize_timestamp("raw").alias("raw"))
+        again = [r[0] for r in once.select(normalize_timestamp("raw")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [b for _, b in TIMES]
@@ -62,7 +63,9 @@ def test_normalize_action(spark):
         ("session_start", "SESSION_START"), ("straße", "STRASSE"), ("", None), (None, None),
     ]
     df = spark.createDataFrame([(a,) for a, _ in cases], "raw string")
-    got = [r[0] for r in df.select(normalize_action(F.col("raw"))).collect()]
+    got = [r[0] for r in df.select(normalize_action("raw")).collect()]
+    once = df.select(normalize_action("raw").alias("raw"))
+    assert [r[0] for r in once.select(normalize_action("raw")).collect()] == got
     assert got == [b for _, b in cases]
 
 
@@ -71,9 +74,9 @@ def test_strict_number(spark):
              "2147483648", "9223372036854775808", "9e99", "inf", "NaN", "1e999", "", None]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     got = df.select(
-        strict_number(F.col("t"), "int").alias("i"),
-        strict_number(F.col("t"), "bigint").alias("b"),
-        strict_number(F.col("t"), "double").alias("d"),
+        strict_number("t", "int").alias("i"),
+        strict_number("t", "bigint").alias("b"),
+        strict_number("t", "double").alias("d"),
     ).collect()
     ints = [r["i"] for r in got]
     bigs = [r["b"] for r in got]
@@ -101,7 +104,7 @@ def test_routing_and_selection(spark):
         ("tmp/raw/vpn/a.csv", False, "vpn"),
     ]
     df = spark.createDataFrame([(k,) for k, _, _ in cases], "k string")
-    got = df.select(is_log_object(F.col("k")), route_source(F.col("k"))).collect()
+    got = df.select(is_log_object("k"), route_source("k")).collect()
     assert [(r[0], r[1]) for r in got] == [(a, b) for _, a, b in cases]
 
 
@@ -113,4 +116,4 @@ def test_file_date(spark):
         ("raw/firewall/none.csv", None),
     ]
     df = spark.createDataFrame([(k,) for k, _ in cases], "k string")
-    assert [r[0] for r in df.select(file_date(F.col("k"))).collect()] == [b for _, b in cases]
+    assert [r[0] for r in df.select(file_date("k")).collect()] == [b for _, b in cases]
