@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seclake.functions.ratios import safe_ratio
+from seclake.functions.sqltext import ident
 from seclake.functions.vocabulary import DENY
 from seclake.operators import measures as M
 
@@ -59,15 +60,13 @@ def _leader(df: DataFrame, key: str, metric: str, name: str) -> DataFrame:
     last. A partial `min_by` aggregate, so it never sorts a whole group; no
     row when `df` is empty.
     """
-    order = F.struct(
-        F.col(metric).isNull().alias("_m_null"),
-        (-F.col(metric)).alias("_m"),
-        F.col(key).isNull().alias("_k_null"),
-        F.col(key).alias("_k"),
-    )
+    k, m = ident(key), ident(metric)
     best = df.agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.struct(F.col(key).cast("string").alias("s"), F.col(metric).cast("double").alias("v")), order).alias("b"),
+        F.expr(
+            f"min_by(named_struct('s', CAST({k} AS STRING), 'v', CAST({m} AS DOUBLE)), "
+            f"named_struct('m_null', {m} IS NULL, 'm', -{m}, 'k_null', {k} IS NULL, 'k', {k}))"
+        ).alias("b"),
     )
     return best.where(F.col("_n") > 0).select(
         F.lit(name).alias("metric"), F.col("b.s").alias("subject"), F.col("b.v").alias("value")

@@ -12,6 +12,8 @@ beyond it.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,9 @@ def route_objects(events: DataFrame) -> DataFrame:
     )
 
 
+_CURRENT: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
 def current_versions(events: DataFrame) -> DataFrame:
     """The version that counts for each selected key.
 
@@ -60,9 +65,15 @@ def current_versions(events: DataFrame) -> DataFrame:
     sequencer as text); event_time is that version's earliest delivery and
     versions the number of distinct versions of the key. Also carries
     size_bytes, header, source and the ordering pair `_latest`.
+
+    The plan is built once per feed DataFrame, so jobs that need it for
+    every source share one plan (and Spark reuses its exchanges).
     """
+    cached = _CURRENT.get(events)
+    if cached is not None:
+        return cached
     per_version = select_input_objects(events)
-    return (
+    result = (
         per_version.groupBy("object_key")
         .agg(
             F.max_by(
@@ -82,6 +93,8 @@ def current_versions(events: DataFrame) -> DataFrame:
             route_source("object_key").alias("source"),
         )
     )
+    _CURRENT[events] = result
+    return result
 
 
 def current_version_table(events: DataFrame) -> DataFrame:
