@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seclake.functions.numbers import strict_number_sql
+from seclake.functions.sqltext import ident
 from seclake.schemas import METADATA_FIELDS, SOURCES, SourceSchema, source_schema
 
 MANIFEST_COLUMNS = (
@@ -46,6 +48,9 @@ class Lake:
     def processed_table(self, source: str) -> str:
         return self.table(source_schema(source).processed_table)
 
+    def typed_view(self, source: str) -> str:
+        return self.table(source_schema(source).processed_table + "_typed")
+
     def location(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -77,6 +82,20 @@ def processed_ddl(lake: Lake, schema: SourceSchema) -> str:
     )
 
 
+def typed_view_ddl(lake: Lake, schema: SourceSchema) -> str:
+    """A view of one processed table with the table's column types applied
+    (bad numbers read as null), for SQL over the lake."""
+    cols = ", ".join(
+        ["object_key", "line_no"]
+        + [
+            f"{strict_number_sql(ident(f), schema.numeric[f])} AS {ident(f)}" if f in schema.numeric else ident(f)
+            for f in schema.fields
+        ]
+        + list(METADATA_FIELDS)
+    )
+    return f"CREATE OR REPLACE VIEW {lake.typed_view(schema.name)} AS SELECT {cols} FROM {lake.processed_table(schema.name)}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -95,6 +114,7 @@ def register_lake(spark: SparkSession, lake: Lake) -> None:
     for s in SOURCES:
         spark.sql(processed_ddl(lake, s))
         _recover_partitions(spark, lake.processed_table(s.name), lake.location("processed", s.processed_table))
+        spark.sql(typed_view_ddl(lake, s))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {lake.table('issues')} "
         "(`source` STRING, `row_num` BIGINT, `field` STRING, `seq` BIGINT, `message` STRING, `object_key` STRING) "

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seclake.plans import exports, ingest, layouts
-from seclake.plans.views import processed_rows
+from seclake.plans.views import processed_rows, typed_rows
 from seclake.schemas import FIREWALL_FIELDS, VPC_FLOW_FIELDS, VPN_FIELDS
 from seclake.sources import lake as L
 from seclake.sources.tables import LANDED_SCHEMAS, load_tables
@@ -115,6 +115,19 @@ def test_ingest_batch_is_idempotent_and_matches_view(spark, landed):
     assert skipped == ["raw/dns/c1/dns_2026-03-01.csv"]
 
 
+def test_typed_views_allow_sql_over_the_lake(spark, landed):
+    folder, a, b = landed
+    ingest.ingest_batch(spark, folder, RUN)
+    lake = ingest.open_lake(spark, folder, "ingest_batch")
+    got = spark.sql(
+        f"SELECT dst_port, count(*) AS n FROM {lake.typed_view('vpc-flow')} WHERE action = 'DENY' GROUP BY dst_port"
+    ).collect()
+    assert [(r["dst_port"], r["n"]) for r in got] == [(22, 1)]
+    typed = spark.table(lake.typed_view("firewall"))
+    expected = typed_rows(load_tables(spark, folder), "firewall", RUN)
+    assert typed.exceptAll(expected).count() == 0 and expected.exceptAll(typed).count() == 0
+
+
 def test_resume_lists_only_unfinished_versions(spark, landed):
     folder, a, b = landed
     todo = sorted(r["object_key"] for r in ingest.resume_ingest(spark, folder, RUN).collect())
