@@ -52,13 +52,14 @@ def current_source_rows(tables: LogTables, schema: SourceSchema) -> DataFrame:
     return current_rows(tables.raw_for(schema), routed_current_versions(tables.object_events, schema.name))
 
 
-def issues_for_source(rows: DataFrame, schema: SourceSchema) -> DataFrame:
+def issues_for_source(rows: DataFrame, schema: SourceSchema, first: int | None = None) -> DataFrame:
     """The issue log of one source's rows (one file version per object_key).
 
     Each row gets its position in the file and the running count of missing
     fields up to and including it; the missing fields are then exploded, so
     an issue's sequence number is the count before its row plus its rank in
-    the row.
+    the row. With `first`, rows whose earlier issues already reach `first`
+    are dropped before exploding, so a sample never builds the whole log.
     """
     prepared = rows.select(
         "object_key", "line_no",
@@ -69,8 +70,11 @@ def issues_for_source(rows: DataFrame, schema: SourceSchema) -> DataFrame:
         prepared, ["object_key"], "line_no",
         {"row_num": F.lit(1), "_cum": F.col("_n")},
     )
-    return (
-        numbered.where(F.col("_n") > 0)
+    flagged = numbered.where(F.col("_n") > 0)
+    if first is not None:
+        flagged = flagged.where(F.col("_cum") - F.col("_n") < first)
+    issues = (
+        flagged
         .select(
             F.lit(schema.name).alias("source"), "object_key", "row_num",
             (F.col("_cum") - F.col("_n")).alias("_before"),
@@ -83,18 +87,20 @@ def issues_for_source(rows: DataFrame, schema: SourceSchema) -> DataFrame:
             F.format_string(ISSUE_MESSAGE, F.col("row_num"), F.col("_item.field")).alias("message"),
         )
     )
+    return issues if first is None else issues.where(F.col("seq") <= first)
 
 
-def quality_issues(tables: LogTables) -> DataFrame:
-    """Every missing field of every current log row, numbered per file."""
+def quality_issues(tables: LogTables, first: int | None = None) -> DataFrame:
+    """Every missing field of every current log row, numbered per file (or
+    only the `first` issues of each file)."""
     return reduce(DataFrame.unionByName, [
-        issues_for_source(current_source_rows(tables, s), s) for s in SOURCES
+        issues_for_source(current_source_rows(tables, s), s, first) for s in SOURCES
     ])
 
 
-def issue_sample(issues: DataFrame, n: int = 10) -> DataFrame:
+def issue_sample(tables: LogTables, n: int = 10) -> DataFrame:
     """The first `n` issues of each file, in row then schema order."""
-    return issues.where(F.col("seq") <= n)
+    return quality_issues(tables, first=n)
 
 
 def file_counts(raw: DataFrame, schema: SourceSchema) -> DataFrame:

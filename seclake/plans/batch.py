@@ -132,7 +132,7 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_sample(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first n issues of each file."""
-    return Q.issue_sample(Q.quality_issues(load_tables(spark, data_dir)), n)
+    return Q.issue_sample(load_tables(spark, data_dir), n)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
