@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclake.functions.ratios import safe_ratio
+from seclake.functions.timestamps import log_day
 from seclake.functions.vocabulary import ALLOW, DENY, DROP, FAIL, RESET, SUCCESS
 from seclake.operators.topk import sort_nulls_last, top_k, top_k_per_group
 
@@ -190,6 +191,38 @@ def denied_ports_all_sources(firewall: DataFrame, flow: DataFrame) -> DataFrame:
     )
 
 
+def failed_auth_by_source_ip(vpn: DataFrame) -> DataFrame:
+    """Failed VPN logins per source address: failures, distinct users tried
+    and the first and last day with a readable time. Many users from one address suggests
+    password spraying; many failures of one user suggests a typo or a
+    locked account. Ordered by failures descending, then address.
+    """
+    day = log_day("timestamp")
+    return (
+        vpn.where(F.col("status") == FAIL)
+        .groupBy("src_ip")
+        .agg(
+            F.count(F.lit(1)).alias("failed_attempts"),
+            F.count_distinct("user").alias("users"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+        )
+        .orderBy(F.desc("failed_attempts"), F.asc_nulls_last("src_ip"))
+    )
+
+
+def gateway_imbalance_by_day(vpn: DataFrame) -> DataFrame:
+    """Per day: successful-event bytes through each main gateway and their
+    imbalance |a - b| / mean(a, b), to spot failover days."""
+    gw = F.col("vpn_gateway")
+    sums = vpn.where(F.col("status") == SUCCESS).groupBy(day_of().alias("day")).agg(
+        F.coalesce(F.sum(F.when(gw == "vpn-gw-01", F.col("bytes_transferred"))), F.lit(0)).cast("bigint").alias("gw01_bytes"),
+        F.coalesce(F.sum(F.when(gw == "vpn-gw-02", F.col("bytes_transferred"))), F.lit(0)).cast("bigint").alias("gw02_bytes"),
+    )
+    a, b = F.col("gw01_bytes"), F.col("gw02_bytes")
+    return sort_nulls_last(sums.withColumn("imbalance", safe_ratio(F.abs(a - b), (a + b) / F.lit(2.0))), "day")
+
+
 # The nine reports the dashboard loads, with their export names.
 REPORT_EXPORT_NAMES = {
     "top_blocked_ips": "q1_top_blocked_ips.csv",

@@ -241,6 +241,16 @@ def denied_ports_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.denied_ports_all_sources(typed_rows(t, "firewall"), typed_rows(t, "vpc-flow"))
 
 
+def failed_auth_by_source_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VPN failed logins per source address, with distinct users tried."""
+    return R.failed_auth_by_source_ip(_vpn(spark, data_dir))
+
+
+def gateway_imbalance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day bytes through the two main VPN gateways and their imbalance."""
+    return R.gateway_imbalance_by_day(_vpn(spark, data_dir))
+
+
 # --------------------------------------------------------------- measures
 
 

@@ -513,3 +513,18 @@ SELECT 'total_failed_auth', NULL, CAST(sum(failed_attempts) AS DOUBLE) FROM fail
 UNION ALL
 SELECT * FROM (SELECT 'top_talker', src_ip, CAST(sum(bytes_sent + bytes_received) AS DOUBLE) AS b FROM fw
                GROUP BY src_ip ORDER BY b DESC NULLS LAST, src_ip ASC NULLS LAST LIMIT 1)"""
+
+FAILED_AUTH_BY_SOURCE_IP_SQL = _with(VERSIONS_CTE, VPN) + """
+SELECT src_ip, count(*) AS failed_attempts, count(DISTINCT "user") AS users,
+       min(substr(""" + _canonical_ts('"timestamp"') + """, 1, 10)) AS first_day,
+       max(substr(""" + _canonical_ts('"timestamp"') + """, 1, 10)) AS last_day
+FROM vpn WHERE status = 'FAIL' GROUP BY src_ip ORDER BY failed_attempts DESC, src_ip ASC NULLS LAST"""
+
+GATEWAY_IMBALANCE_BY_DAY_SQL = _with(VERSIONS_CTE, VPN) + """
+SELECT day, gw01_bytes, gw02_bytes,
+       coalesce(abs(gw01_bytes - gw02_bytes) / nullif((gw01_bytes + gw02_bytes) / 2.0, 0), 0.0) AS imbalance
+FROM (SELECT substr("timestamp", 1, 10) AS day,
+             CAST(coalesce(sum(bytes_transferred) FILTER (WHERE vpn_gateway = 'vpn-gw-01'), 0) AS BIGINT) AS gw01_bytes,
+             CAST(coalesce(sum(bytes_transferred) FILTER (WHERE vpn_gateway = 'vpn-gw-02'), 0) AS BIGINT) AS gw02_bytes
+      FROM vpn WHERE status = 'SUCCESS' GROUP BY 1)
+ORDER BY day ASC NULLS LAST"""

@@ -55,6 +55,8 @@ CASES = {
     "severity_heatmap": ("SEVERITY_HEATMAP_SQL", True),
     "vpn_kpis": ("VPN_KPIS_SQL", False),
     "key_findings": ("KEY_FINDINGS_SQL", False),
+    "failed_auth_by_source_ip": ("FAILED_AUTH_BY_SOURCE_IP_SQL", True),
+    "gateway_imbalance_by_day": ("GATEWAY_IMBALANCE_BY_DAY_SQL", True),
 }
 
 FOLDERS = ("sf0.01", "odd")
