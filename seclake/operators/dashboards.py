@@ -15,6 +15,7 @@ from seclake.functions.ratios import safe_ratio
 from seclake.functions.sqltext import ident
 from seclake.functions.vocabulary import DENY
 from seclake.operators import measures as M
+from seclake.operators.reports import event_bytes
 
 # Severity levels in heatmap column order.
 SEVERITY_LEVELS = ("low", "medium", "high", "critical")
@@ -86,7 +87,7 @@ def key_findings(firewall: DataFrame, vpn_failed: DataFrame, flow: DataFrame) ->
     sets = firewall.groupingSets([["src_ip"], ["country_src"], []], "src_ip", "country_src").agg(
         F.grouping_id().alias("g"),
         F.count_if(deny).alias("denied"),
-        F.sum(F.col("bytes_sent") + F.col("bytes_received")).alias("bytes"),
+        F.sum(event_bytes()).alias("bytes"),
         F.count(F.lit(1)).alias("events"),
     )
     by_ip, by_country, overall = (sets.where(F.col("g") == g) for g in (1, 2, 3))

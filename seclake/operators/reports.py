@@ -33,8 +33,12 @@ def day_of(ts: str = "timestamp") -> Column:
 
 
 def event_bytes() -> Column:
-    """Bytes of a firewall event in both directions; null if either is null."""
-    return F.col("bytes_sent") + F.col("bytes_received")
+    """Bytes of a firewall event in both directions; null if either is null.
+
+    `try_add` makes a pair that overflows BIGINT null (it adds nothing)
+    instead of failing the whole job under ANSI mode.
+    """
+    return F.try_add(F.col("bytes_sent"), F.col("bytes_received"))
 
 
 def top_blocked_ips(firewall: DataFrame, k: int = 10) -> DataFrame:
