@@ -40,7 +40,7 @@ def select_input_objects(events: DataFrame) -> DataFrame:
 
 
 def input_objects(events: DataFrame) -> DataFrame:
-    """`select_input_objects` with the contract's columns only."""
+    """`select_input_objects` without the helper ordering column."""
     return select_input_objects(events).select(
         "object_key", "version_id", "first_seen", "size_bytes", "header"
     )
@@ -98,7 +98,7 @@ def current_versions(events: DataFrame) -> DataFrame:
 
 
 def current_version_table(events: DataFrame) -> DataFrame:
-    """`current_versions` with the contract's columns only."""
+    """`current_versions` as a listing: key, version, first delivery, versions."""
     return current_versions(events).select("object_key", "version_id", "event_time", "versions")
 
 
