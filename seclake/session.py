@@ -58,3 +58,29 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
 def database_name(data_dir: str, kind: str = "lake") -> str:
     """Catalog database holding the registered tables of one input folder."""
     return f"seclake_{kind}_{dataset_tag(data_dir)}".lower()
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings for a run over `input_bytes` of landed data on
+    `cores` executor cores.
+
+    Shuffle partitions start at about 256 MB of input each (at least two per
+    core), and adaptive execution coalesces them down to ~128 MB after each
+    map stage and splits skewed ones, so partitions fit executor memory
+    whether one job reads a day or a year. File splits stay at 256 MB. The
+    broadcast threshold only bounds Catalyst's own size-checked broadcasts
+    (the per-file listing); no plan here forces a broadcast of a table that
+    grows with the rows.
+    """
+    per_partition = 256 * 1024 * 1024
+    partitions = max(2 * cores, -(-input_bytes // per_partition))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
