@@ -17,7 +17,7 @@ from seclake.functions.sqltext import ident, text
 from seclake.operators.normalize import missing_count
 from seclake.operators.numbering import running_totals
 from seclake.schemas import SOURCES, SourceSchema
-from seclake.sources.objects import current_rows, routed_current_versions
+from seclake.sources.objects import current_rows, current_source_rows_of, routed_current_versions
 from seclake.sources.tables import LogTables
 
 # Issue text as the ingest logs it.
@@ -49,7 +49,7 @@ def _missing_fields(df: DataFrame, schema: SourceSchema):
 
 def current_source_rows(tables: LogTables, schema: SourceSchema) -> DataFrame:
     """Raw rows of current versions of keys routed to this source."""
-    return current_rows(tables.raw_for(schema), routed_current_versions(tables.object_events, schema.name))
+    return current_source_rows_of(tables.raw_for(schema), tables.object_events, schema.name)
 
 
 def issues_for_source(rows: DataFrame, schema: SourceSchema, first: int | None = None) -> DataFrame:

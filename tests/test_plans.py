@@ -43,11 +43,15 @@ def test_report_scan_is_pruned_and_filtered(spark):
     text = plan_text(df)
     assert "TakeOrderedAndProject" in text
     scan = [line for line in text.splitlines() if "firewall_raw" in line][0]
-    assert "PushedFilters: [StringStartsWith(object_key,raw/)" in scan
+    assert "PushedFilters: [" in scan and "StringEndsWith(object_key,.csv)" in scan
     read_schema = scan.split("ReadSchema: ")[1]
     assert read_schema.startswith("struct<object_key:string,version_id:string,action:string,src_ip:string>")
     # The partial aggregate runs before the shuffle.
     assert text.index("partial_count") > text.index("Exchange hashpartitioning(src_ip")
+    # Replaced versions leave through a broadcast anti-join: the raw rows are
+    # never shuffled to find their current version.
+    assert "BroadcastHashJoin [object_key" in text and "LeftAnti" in text
+    assert text.count("Exchange hashpartitioning(object_key") == text.count("hashpartitioning(object_key")
 
 
 def test_day_filter_prunes_partitions(spark):
