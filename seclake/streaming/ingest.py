@@ -101,6 +101,15 @@ class IngestBatches:
         ingest_versions(spark, self.tables, routed, self.lake, run_time)
 
 
+def _start(stream: DataFrame, handler, checkpoint: str, interval: str | None):
+    """Start `handler` on each micro-batch. Without an interval the query
+    processes what has landed and stops (`availableNow`); with one, such as
+    "5 minutes", it keeps running and polls at that interval."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def run_ingest_stream(
     spark: SparkSession,
     notifications: str,
@@ -109,15 +118,11 @@ def run_ingest_stream(
     checkpoint: str,
     run_time=None,
     files_per_batch: int = 1,
+    interval: str | None = None,
 ):
-    """Start the ingest stream; with `availableNow` it stops when caught up."""
-    return (
-        notification_stream(spark, notifications, files_per_batch)
-        .writeStream.foreachBatch(IngestBatches(tables, lake, run_time))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Start the ingest stream over the notifications landing in `notifications`."""
+    return _start(notification_stream(spark, notifications, files_per_batch),
+                  IngestBatches(tables, lake, run_time), checkpoint, interval)
 
 
 def stream_result(spark: SparkSession, lake: L.Lake) -> DataFrame:
@@ -153,15 +158,10 @@ class ManifestBatches:
 
 
 def run_manifest_stream(spark: SparkSession, notifications: str, tables: LogTables, lake: L.Lake,
-                        checkpoint: str, files_per_batch: int = 1):
-    """Start the manifest stream; with `availableNow` it stops when caught up."""
-    return (
-        notification_stream(spark, notifications, files_per_batch)
-        .writeStream.foreachBatch(ManifestBatches(tables, lake))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+                        checkpoint: str, files_per_batch: int = 1, interval: str | None = None):
+    """Start the manifest stream over the notifications landing in `notifications`."""
+    return _start(notification_stream(spark, notifications, files_per_batch),
+                  ManifestBatches(tables, lake), checkpoint, interval)
 
 
 def manifest_result(spark: SparkSession, lake: L.Lake) -> DataFrame:
@@ -207,8 +207,11 @@ class DailySummaryBatches:
             routed.select("object_key", "version_id", "_latest"), ["object_key", "version_id"]
         )
         L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), self.lake, "manifest")
+        # Each micro-batch publishes its summary in a folder of its own, so a
+        # reader never sees a half-written table and a replayed batch only
+        # rewrites its own folder; readers take the latest batch.
         summary = current_daily_summary(spark, self.lake)
-        summary.write.mode("overwrite").parquet(self.lake.location("daily_summary"))
+        summary.write.mode("overwrite").parquet(self.lake.location("daily_summary", f"batch_id={batch_id}"))
 
 
 def daily_summary_by_file(rows: DataFrame) -> DataFrame:
@@ -230,21 +233,18 @@ def current_daily_summary(spark: SparkSession, lake: L.Lake) -> DataFrame:
 
 
 def run_daily_summary_stream(spark: SparkSession, notifications: str, tables: LogTables, lake: L.Lake,
-                             checkpoint: str, files_per_batch: int = 1):
-    """Start the daily-summary stream; with `availableNow` it stops when caught up."""
-    return (
-        notification_stream(spark, notifications, files_per_batch)
-        .writeStream.foreachBatch(DailySummaryBatches(tables, lake))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+                             checkpoint: str, files_per_batch: int = 1, interval: str | None = None):
+    """Start the daily-summary stream over the notifications landing in `notifications`."""
+    return _start(notification_stream(spark, notifications, files_per_batch),
+                  DailySummaryBatches(tables, lake), checkpoint, interval)
 
 
 def daily_summary_result(spark: SparkSession, lake: L.Lake) -> DataFrame:
     """The daily summary as of the last processed micro-batch."""
     path = lake.location("daily_summary")
+    columns = ["day", "total_events", "allowed", "blocked", "dropped", "reset_count", "total_bytes"]
     if not L.path_exists(spark, path):
-        return spark.createDataFrame([], PARTIALS_SCHEMA).select(
-            "day", "total_events", "allowed", "blocked", "dropped", "reset_count", "total_bytes")
-    return spark.read.parquet(path).orderBy(F.asc_nulls_last("day"))
+        return spark.createDataFrame([], PARTIALS_SCHEMA).select(*columns)
+    published = spark.read.parquet(path)
+    latest = published.agg(F.max("batch_id").alias("batch_id"))
+    return published.join(latest, "batch_id", "left_semi").select(*columns).orderBy(F.asc_nulls_last("day"))
