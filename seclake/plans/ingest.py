@@ -77,17 +77,23 @@ def ingest_versions(
         cleared = replaced.where((F.col("record_count") == 0) | (F.col("issues_count") == 0)).select(
             "source", "object_key", "record_count", "issues_count").collect()
 
+        issues, issue_free = [], []
         for name, v in per_source.items():
             if name not in totals:
                 continue
             schema = source_schema(name)
             emptied = [r["object_key"] for r in cleared if r["source"] == name and r["record_count"] == 0]
-            issue_free = [r["object_key"] for r in cleared if r["source"] == name and r["issues_count"] == 0]
+            issue_free += [r["object_key"] for r in cleared if r["source"] == name and r["issues_count"] == 0]
             rows = current_rows(tables.raw_for(schema), v)
             if totals[name]["rows"] or emptied:
                 L.write_processed(lake, schema, normalize_table(rows, schema, processed_at), emptied)
-            if totals[name]["issues"] or issue_free:
-                L.write_issues(lake, issues_for_source(rows, schema), issue_free)
+            if totals[name]["issues"]:
+                issues.append(issues_for_source(rows, schema))
+        # One issue log for all sources: a single write.
+        if issues or issue_free:
+            all_issues = reduce(DataFrame.unionByName, issues) if issues else spark.createDataFrame(
+                [], "source STRING, object_key STRING, row_num BIGINT, field STRING, seq BIGINT, message STRING")
+            L.write_issues(lake, all_issues, issue_free)
 
         if totals:
             L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), lake, "manifest")
