@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from seclake.plans import exports, ingest, layouts
+from seclake.plans import exports, ingest, layouts, refresh
 from seclake.plans.views import processed_rows, typed_rows
 from seclake.schemas import FIREWALL_FIELDS, VPC_FLOW_FIELDS, VPN_FIELDS
 from seclake.sources import lake as L
@@ -159,3 +159,14 @@ def test_exports_round_trip(spark, landed):
     from_files = {r["measure"]: r["value"] for r in exports.measures_from_exports(spark, folder).collect()}
     assert from_files["active_vpn_users"] == 1.0
     assert from_files["gateway_imbalance_overall"] == 2.0
+
+
+def test_dashboard_refresh_matches_exports_and_is_incremental(spark, landed):
+    folder, a, b = landed
+    first = {r["measure"]: r["value"] for r in refresh.refresh_dashboard(spark, folder, RUN).collect()}
+    expected = {r["measure"]: r["value"] for r in exports.measures_from_exports(spark, folder).collect()}
+    assert first == expected
+    lake = ingest.open_lake(spark, folder, "dashboard_refresh")
+    state_rows = L.read_state(spark, lake).count()
+    again = {r["measure"]: r["value"] for r in refresh.refresh_dashboard(spark, folder, RUN).collect()}
+    assert again == first and L.read_state(spark, lake).count() == state_rows
