@@ -528,3 +528,36 @@ FROM (SELECT substr("timestamp", 1, 10) AS day,
              CAST(coalesce(sum(bytes_transferred) FILTER (WHERE vpn_gateway = 'vpn-gw-02'), 0) AS BIGINT) AS gw02_bytes
       FROM vpn WHERE status = 'SUCCESS' GROUP BY 1)
 ORDER BY day ASC NULLS LAST"""
+
+
+def normalized_source_sql(source: str, run_time: str) -> str:
+    """All rows and versions of one source's raw table, normalised, with
+    `_processed_at` fixed to `run_time` (`YYYY-MM-DDTHH:MM:SS`)."""
+    schema = source_schema(source)
+    cols = []
+    for f in schema.fields:
+        qf = f'"{f}"'
+        if f == "timestamp":
+            expr = _norm_ts(qf)
+        elif f == schema.decision_column:
+            expr = _norm_action(qf)
+        else:
+            expr = _nz(qf)
+        cols.append(f"{expr} AS {qf}")
+    flag = " OR ".join(_missing(f'"{f}"') for f in schema.fields)
+    return (
+        f"SELECT object_key, version_id, line_no, {', '.join(cols)}, {_q(schema.name)} AS _source, "
+        f"{_q(run_time)} AS _processed_at, ({flag}) AS _has_issues FROM {schema.raw_table}"
+    )
+
+
+def typed_source_sql(source: str, run_time: str) -> str:
+    """Processed rows of current versions of one source, typed, with
+    `_processed_at` fixed to `run_time`."""
+    schema = source_schema(source)
+    name = {"firewall": "fw", "vpn": "vpn", "vpc-flow": "flow"}[source]
+    cols = ", ".join(f'"{f}"' for f in schema.fields)
+    return _with(VERSIONS_CTE, _processed_cte(schema, name)) + (
+        f"SELECT object_key, line_no, {cols}, {_q(schema.name)} AS _source, {_q(run_time)} AS _processed_at, "
+        f"_has_issues FROM {name}"
+    )

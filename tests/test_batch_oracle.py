@@ -73,3 +73,22 @@ def test_job_matches_sql(spark, cons, job, folder):
     const, ordered = CASES[job]
     df = getattr(batch, job)(spark, data_dir(folder))
     assert_same(df, cons[folder], getattr(batch_sql, const), ordered=ordered)
+
+
+RUN = "2026-04-09T00:00:00"
+NORMALIZE_JOBS = {"firewall": "normalize_firewall", "vpn": "normalize_vpn", "vpc-flow": "normalize_vpc_flow"}
+TYPED_JOBS = {"firewall": "typed_firewall", "vpn": "typed_vpn", "vpc-flow": "typed_vpc_flow"}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("source", sorted(NORMALIZE_JOBS))
+def test_normalized_tables_match_sql(spark, cons, source, folder):
+    df = getattr(batch, NORMALIZE_JOBS[source])(spark, data_dir(folder), RUN)
+    assert_same(df, cons[folder], batch_sql.normalized_source_sql(source, RUN))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("source", sorted(TYPED_JOBS))
+def test_typed_tables_match_sql(spark, cons, source, folder):
+    df = getattr(batch, TYPED_JOBS[source])(spark, data_dir(folder), RUN)
+    assert_same(df, cons[folder], batch_sql.typed_source_sql(source, RUN))
