@@ -561,3 +561,74 @@ def typed_source_sql(source: str, run_time: str) -> str:
         f"SELECT object_key, line_no, {cols}, {_q(schema.name)} AS _source, {_q(run_time)} AS _processed_at, "
         f"_has_issues FROM {name}"
     )
+
+# ------------------------------------------------------- writes and streams
+
+INGEST_BATCH_SQL = f"""
+SELECT source, count(*) AS files, CAST(sum(record_count) AS BIGINT) AS records,
+       CAST(sum(flagged_rows) AS BIGINT) AS flagged_rows, CAST(sum(issues_count) AS BIGINT) AS issues
+FROM ({FILE_MANIFEST_SQL}) GROUP BY source"""
+
+INGEST_STREAM_SQL = f"SELECT object_key, version_id, source, record_count, issues_count FROM ({FILE_MANIFEST_SQL})"
+
+STREAM_FILE_MANIFEST_SQL = FILE_MANIFEST_SQL
+
+STREAM_DAILY_SUMMARY_SQL = DAILY_SUMMARY_SQL
+
+MEASURES_SQL = _with(VERSIONS_CTE, FW, VPN, _DAILY, _SESSIONS, _FAILED) + f"""
+SELECT 'block_rate' AS measure,
+       coalesce(CAST(sum(blocked) AS DOUBLE) / nullif(sum(total_events), 0), 0.0) AS value FROM daily
+UNION ALL SELECT 'active_vpn_users', CAST(count(DISTINCT "user") AS DOUBLE) FROM sessions
+UNION ALL SELECT 'vpn_data_gb', coalesce(CAST(sum(total_bytes) AS DOUBLE), 0.0) / 1e9 FROM sessions
+UNION ALL SELECT 'vpn_session_hours', coalesce(CAST(sum(total_session_sec) AS DOUBLE), 0.0) / 3600.0 FROM sessions
+UNION ALL SELECT 'failed_auth_avg', coalesce(avg(failed_attempts), 0.0) FROM failed
+UNION ALL SELECT 'gateway_imbalance_overall', {_IMB.replace(' AS imbalance', '')}
+          FROM (SELECT {_GW} FROM sessions)"""
+
+
+def _report_count(name: str, sql: str) -> str:
+    return f"SELECT {_q(name)} AS file_name, count(*) AS rows FROM ({sql})"
+
+
+REPORT_EXPORT_SQL = "\nUNION ALL\n".join(_report_count(f, s) for f, s in (
+    ("q1_top_blocked_ips.csv", TOP_BLOCKED_IPS_SQL),
+    ("q2_traffic_by_hour.csv", TRAFFIC_BY_HOUR_SQL),
+    ("q3_top_talkers.csv", TOP_TALKERS_SQL),
+    ("q4_vpn_failed_auth.csv", VPN_FAILED_AUTH_SQL),
+    ("q5_vpn_sessions.csv", VPN_SESSIONS_SQL),
+    ("q6_vpc_rejected_ports.csv", VPC_REJECTED_PORTS_SQL),
+    ("q7_severity_by_hour.csv", SEVERITY_BY_HOUR_SQL),
+    ("q8_denied_by_country.csv", DENIED_BY_COUNTRY_SQL),
+    ("q9_daily_summary.csv", DAILY_SUMMARY_SQL),
+))
+
+PARTITIONED_PARQUET_SQL = _with(VERSIONS_CTE, FW, VPN, FLOW) + "\nUNION ALL\n".join(
+    f"SELECT {_q(s)} AS source, object_key, line_no, substr({_canonical_ts(chr(34) + 'timestamp' + chr(34))}, 1, 10) AS day "
+    f"FROM {n}"
+    for s, n in (("firewall", "fw"), ("vpn", "vpn"), ("vpc-flow", "flow"))
+)
+
+
+def _reingest_sql() -> str:
+    counts = "\nUNION ALL\n".join(
+        f"SELECT {_q(s.name)} AS source, object_key, version_id, count(*) AS n FROM {s.raw_table} GROUP BY ALL"
+        for s in SOURCES
+    )
+    return _with(VERSIONS_CTE) + f"""
+, counts AS ({counts}),
+replaced AS (
+  SELECT object_key, version_id FROM (
+    SELECT s.object_key, s.version_id,
+           row_number() OVER (PARTITION BY s.object_key ORDER BY s.event_time DESC, s.sequencer DESC) AS k
+    FROM sel s JOIN cur c ON c.object_key = s.object_key AND s.version_id <> c.version_id
+  ) WHERE k = 1
+)
+SELECT c.object_key, c.source, c.version_id AS kept_version_id, p.version_id AS replaced_version_id, c.versions,
+       coalesce(o.n, 0) AS old_records, coalesce(nw.n, 0) AS new_records
+FROM cur c JOIN replaced p ON p.object_key = c.object_key
+LEFT JOIN counts o ON o.source = c.source AND o.object_key = c.object_key AND o.version_id = p.version_id
+LEFT JOIN counts nw ON nw.source = c.source AND nw.object_key = c.object_key AND nw.version_id = c.version_id
+WHERE c.source IS NOT NULL AND c.versions > 1"""
+
+
+REINGEST_REPLACE_SQL = _reingest_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from seclake.plans import batch, batch_sql
+from seclake.plans import batch, batch_sql, exports, ingest, layouts
 from tests.compare import assert_same, data_dir, duck
 
 # job name -> (SQL constant, whether row order is part of the result)
@@ -92,3 +92,20 @@ def test_normalized_tables_match_sql(spark, cons, source, folder):
 def test_typed_tables_match_sql(spark, cons, source, folder):
     df = getattr(batch, TYPED_JOBS[source])(spark, data_dir(folder), RUN)
     assert_same(df, cons[folder], batch_sql.typed_source_sql(source, RUN))
+
+
+# Jobs that write before they answer; their answers carry no run time.
+WRITE_CASES = {
+    "ingest_batch": (lambda spark, d: ingest.ingest_batch(spark, d, RUN), "INGEST_BATCH_SQL"),
+    "reingest_replace": (lambda spark, d: ingest.reingest_replace(spark, d, RUN), "REINGEST_REPLACE_SQL"),
+    "report_export": (exports.report_export, "REPORT_EXPORT_SQL"),
+    "measures_from_exports": (exports.measures_from_exports, "MEASURES_SQL"),
+    "measures": (batch.measures, "MEASURES_SQL"),
+    "partitioned_parquet": (lambda spark, d: layouts.partitioned_parquet(spark, d, RUN), "PARTITIONED_PARQUET_SQL"),
+}
+
+
+@pytest.mark.parametrize("job", sorted(WRITE_CASES))
+def test_write_jobs_match_sql(spark, cons, job):
+    run, const = WRITE_CASES[job]
+    assert_same(run(spark, data_dir("sf0.01")), cons["sf0.01"], getattr(batch_sql, const))
