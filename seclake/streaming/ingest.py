@@ -90,15 +90,20 @@ class IngestBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = batch_versions(batch)
-        skipped = versions.where(F.col("source").isNull())
-        L.append_log(
-            skipped.select("object_key", "version_id", F.col("event_time").alias("first_seen"), "_latest"),
-            self.lake, "skipped",
-        )
-        routed = newer_than_lake(versions.where(F.col("source").isNotNull()), L.read_manifest(spark, self.lake))
-        run_time = self.run_time or dt.datetime.now(dt.timezone.utc)
-        ingest_versions(spark, self.tables, routed, self.lake, run_time)
+        # The batch is read for the skipped list and for the ingest; keep it.
+        batch = batch.persist()
+        try:
+            versions = batch_versions(batch)
+            skipped = versions.where(F.col("source").isNull())
+            L.append_log(
+                skipped.select("object_key", "version_id", F.col("event_time").alias("first_seen"), "_latest"),
+                self.lake, "skipped",
+            )
+            routed = newer_than_lake(versions.where(F.col("source").isNotNull()), L.read_manifest(spark, self.lake))
+            run_time = self.run_time or dt.datetime.now(dt.timezone.utc)
+            ingest_versions(spark, self.tables, routed, self.lake, run_time)
+        finally:
+            batch.unpersist()
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, interval: str | None):
