@@ -35,7 +35,7 @@ SIGNS = {
 
 #: Shares of tokens after mixing, by what the labels table says of a text.
 DOMAINS = ("good", "poor", "toxic")
-TARGETS = {"good": 0.9, "poor": 0.04, "toxic": 0.06}
+TARGETS = {"good": 0.92, "poor": 0.02, "toxic": 0.06}
 
 
 def domain_of_labels(labels: DataFrame) -> DataFrame:

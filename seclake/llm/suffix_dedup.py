@@ -238,7 +238,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     A text of which nothing is left goes.
     """
     cut = remove_repeats(docs, whole_characters=True)
-    text = F.when(F.col("row.text").isNotNull(), F.decode("kept", F.lit("UTF-8")))
+    text = F.when(F.col("row.text").isNotNull(), F.decode("kept", "UTF-8"))
     columns = {c: F.col(f"row.`{c}`") for c in docs.columns} | {"text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
