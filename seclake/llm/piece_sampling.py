@@ -103,6 +103,7 @@ class Lattice:
         self.codes = codes
         symbols = np.where(codes == 32, ord(SPACE), np.where(codes == ord(SPACE), 0, codes)).astype(np.uint64) + np.uint64(1)
         self.ids = np.full((total, pieces.longest), -1, np.int32)
+        logp = np.full((total, pieces.longest), NONE, np.float32)
         at, names = np.arange(total), np.zeros(total, np.uint64)
         for n in range(1, pieces.longest + 1):
             fits = left[at] >= n
@@ -111,25 +112,30 @@ class Lattice:
             place = np.minimum(np.searchsorted(known, names), len(known) - 1)
             found = known[place] == names
             at, names = at[found], names[found]
-            self.ids[at, n - 1] = ends[place[found]]
-        logp = np.where(self.ids >= 0, pieces.logp[self.ids], NONE)
+            piece = ends[place[found]]
+            self.ids[at, n - 1] = piece
+            logp[at, n - 1] = pieces.logp[piece]
         spelled = self.ids[:, 0] < 0
         length = 1 + (codes[spelled] > 0x7F).astype(int) + (codes[spelled] > 0x7FF) + (codes[spelled] > 0xFFFF)
         logp[spelled, 0] = length * pieces.byte_logp
-        mass = np.zeros(total + pieces.longest + 1)
+        mass = np.zeros(total + pieces.longest + 1, np.float32)
+        columns = np.arange(1, pieces.longest + 1)
         order = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))
         #: Log-probability of all ways from a character to its word's end; at the end it is 0.
         for n, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
             rows, width = order[a:b], min(n, pieces.longest)
-            ways = logp[rows, :width] + np.where(np.arange(1, width + 1) == n, 0, mass[rows[:, None] + np.arange(1, width + 1)])
+            after = mass[rows[:, None] + columns[:width]]
+            if width == n:
+                after[:, -1] = 0  # the word's end
+            ways = logp[rows, :width] + after
             top = ways.max(1)
             mass[rows] = top + np.log(np.exp(ways - top[:, None]).sum(1))
             logp[rows, :width] = ways - mass[rows, None]
         #: Chance of each piece given that a cut falls before it.
         self.chance = np.exp(logp)
         self.sums = np.cumsum(self.chance, 1)
-        self.forced = (self.chance > 0).sum(1) == 1
+        self.forced = np.count_nonzero(self.chance, 1) == 1
         self.left = left
 
 
@@ -155,7 +161,7 @@ def sample_texts(pieces: Pieces, keys: np.ndarray, texts: list[str], samples: in
     spread = np.fromiter(map(len, index), np.int64, len(index))[number]
     word_at = np.cumsum(spread) - spread
     row = np.repeat(lattice.starts[number] - word_at, spread) + np.arange(begin[-1])
-    doc = np.repeat(np.arange(len(texts)), sizes)
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
 
     def walk(cuts: np.ndarray, at: np.ndarray, sample: int) -> None:
         """Draw pieces from each place in `at` to the end of its word."""
@@ -198,11 +204,8 @@ def sample_texts(pieces: Pieces, keys: np.ndarray, texts: list[str], samples: in
         since = np.full(len(texts), begin[-1])
         since[owner] = branch
         new = np.zeros(begin[-1], np.int8)
-        earlier = np.arange(begin[-1]) < since[doc]
-        for old in range(sample):  # the beginning is that of the path that the region came from
-            source = np.full(len(texts), -1)
-            source[owner] = path[chosen]
-            new = np.where(earlier & (source[doc] == old), cuts[old], new)
+        for text, end, old in zip(owner, branch, path[chosen]):  # the beginning is that of the path that the region came from
+            new[begin[text]:end] = cuts[old][begin[text]:end]
         chance = np.where(used[chosen, None] >> np.arange(pieces.longest) & 1, 0, lattice.chance[row[branch]])
         size = _draw(np.cumsum(chance, 1), _uniform(keys[owner], branch - begin[owner], sample))
         new[branch] = size
