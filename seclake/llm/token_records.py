@@ -4,10 +4,11 @@ A record file holds one record per document:
 
     length of the payload    8 bytes
     masked checksum of the length    4 bytes
-    payload: 1 byte (0 if the key is null), the key in 8 bytes, the ids in 4 bytes each
+    payload: 1 byte (0 if the key is null), the key in 8 bytes, the ids
     masked checksum of the payload    4 bytes
 
-All numbers are little-endian. A checksum is a CRC-32 rotated by 15 bits plus
+All numbers are little-endian. Ids take 2 bytes each if the vocabulary allows,
+else 4; the file's name says which. A checksum is a CRC-32 rotated by 15 bits plus
 a constant, so that a checksum stored inside a payload does not check itself.
 The index file beside it holds each record's offset in 8 bytes: a reader that
 shuffles picks offsets at random and reads single records.
@@ -47,6 +48,7 @@ class RecordFile(NamedTuple):
     """One written file; `first_id` counts the ids in all files before it."""
 
     path: str
+    id_bytes: int
     records: int
     ids: int
     first_id: int
@@ -90,10 +92,12 @@ class ChunkEncoder:
         self.runs = re.compile(f"[{SPACE}] ").search
         self.pattern = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.format = "<%dH" if self.id_bytes == 2 else "<%dI"
         self.ids: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit numbers."""
+        """Ids of a text, `id_bytes` each."""
         chunks = self._chunks(text)
         coded = list(map(self.ids.get, chunks))
         if None in coded:
@@ -102,7 +106,7 @@ class ChunkEncoder:
             new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.ids]
             for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 ids = found.ids
-                self.ids[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+                self.ids[chunk] = struct.pack(self.format % len(ids), *ids)
             coded = map(self.ids.__getitem__, chunks)
         return b"".join(coded)
 
@@ -126,22 +130,22 @@ def _write(folder: str, tokenizer: str):
         part = TaskContext.get().partitionId()
         store, root = FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        path, mine = f"{root}/part-{part:06d}", uuid.uuid4().hex
-        offset, ids, offsets = 0, 0, []
+        path, mine = f"{root}/part-{part:06d}.u{encoder.id_bytes}", uuid.uuid4().hex
+        offset, ids, offsets, end = 0, 0, [], struct.pack(encoder.format % 1, END_ID)
         with store.open_output_stream(f"{path}.{mine}") as out:
             for batch in batches:
                 for key, text in zip(batch.column("key"), batch.column("text")):
-                    coded = encoder.encode(text.as_py() or "") + struct.pack("<I", END_ID)
+                    coded = encoder.encode(text.as_py() or "") + end
                     record = frame(struct.pack("<?q", key.is_valid, key.as_py() or 0) + coded)
                     out.write(record)
                     offsets.append(offset)
                     offset += len(record)
-                    ids += len(coded) // 4
+                    ids += len(coded) // encoder.id_bytes
         with store.open_output_stream(f"{path}.{mine}.index") as out:
             out.write(np.array(offsets, "<u8").tobytes())
         store.move(f"{path}.{mine}.index", f"{path}.index")
         store.move(f"{path}.{mine}", f"{path}.records")
-        yield pa.RecordBatch.from_pydict({"part": [part], "records": [len(offsets)], "ids": [ids]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "id_bytes": [encoder.id_bytes], "records": [len(offsets)], "ids": [ids]})
 
     return run
 
@@ -155,15 +159,15 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, key: str =
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     written = rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(
-        _write(folder, tokenizer), "part long, records long, ids long").collect()
+        _write(folder, tokenizer), "part long, id_bytes long, records long, ids long").collect()
     files, before = [], 0
-    for part, records, ids in sorted(written):
-        files.append(RecordFile(f"{folder}/part-{part:06d}", records, ids, before))
+    for part, id_bytes, records, ids in sorted(written):
+        files.append(RecordFile(f"{folder}/part-{part:06d}.u{id_bytes}", id_bytes, records, ids, before))
         before += ids
     return files
 
 
-def read_payload(path: str, number: int) -> tuple[int | None, np.ndarray]:
+def read_at(path: str, number: int) -> tuple[int | None, np.ndarray]:
     """Key and ids of one record, found through the index."""
     store, root = FileSystem.from_uri(path)
     with store.open_input_file(f"{root}.index") as index:
@@ -171,12 +175,12 @@ def read_payload(path: str, number: int) -> tuple[int | None, np.ndarray]:
         offset = struct.unpack("<Q", index.read(8))[0]
     with store.open_input_file(f"{root}.records") as file:
         file.seek(offset)
-        return _unpack(read_record(file))
+        return _unpack(read_record(file), int(path[-1]))
 
 
-def _unpack(payload: bytes) -> tuple[int | None, np.ndarray]:
+def _unpack(payload: bytes, id_bytes: int) -> tuple[int | None, np.ndarray]:
     has_key, key = struct.unpack_from("<?q", payload)
-    return key if has_key else None, np.frombuffer(payload, "<u4", offset=9)
+    return key if has_key else None, np.frombuffer(payload, f"<u{id_bytes}", offset=9).astype("<u4")
 
 
 def read_token_records(spark: SparkSession, files: list[RecordFile]) -> DataFrame:
@@ -188,8 +192,8 @@ def read_token_records(spark: SparkSession, files: list[RecordFile]) -> DataFram
             start, rows, size = files[number].first_id, [], 0
             with store.open_input_stream(f"{root}.records", buffer_size=READ_BYTES) as file:
                 while (payload := read_record(file)) is not None:
-                    key, ids = _unpack(payload)
-                    rows.append((key, start, payload[9:]))
+                    key, ids = _unpack(payload, files[number].id_bytes)
+                    rows.append((key, start, ids.tobytes()))
                     start, size = start + len(ids), size + len(payload)
                     if size > READ_BYTES:
                         yield batch_of(rows)
