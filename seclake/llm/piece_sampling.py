@@ -64,7 +64,8 @@ class Pieces:
         size = model.vocab_size()
         usable = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         ranks = np.argsort(np.argsort([-model.get_score(i) for i in usable], kind="stable"))
-        self.logp = np.full(size, NONE, np.float32)
+        #: One more than there are pieces: -1, for no piece, is impossible.
+        self.logp = np.full(size + 1, NONE, np.float32)
         self.logp[usable] = -sharpness * (np.log(ranks + 1) + np.log(np.log(len(usable)) + 0.58))
         self.byte_logp = np.float32(-sharpness * np.log(8.0 * len(usable)))
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)

@@ -33,7 +33,6 @@ def _share(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)) / F.greatest(F.length(text), F.lit(1))
 
 
-@F.pandas_udf("kinds double, doubled double")
 def _word_shares(texts: pd.Series) -> pd.DataFrame:
     """Shares of distinct words and of words that repeat the one before."""
     rows = [(len(set(w)) / max(1, len(w)), sum(map(eq, w, w[1:])) / max(1, len(w))) for w in (text.split() for text in texts)]
@@ -44,7 +43,7 @@ def features_of(text: Column) -> dict[str, Column]:
     """Language-independent features; null and empty texts have all zeros."""
     t = F.coalesce(text, F.lit(""))
     lines = F.split(t, "\n")
-    words = _word_shares(t)
+    words = F.pandas_udf(_word_shares, "kinds double, doubled double")(t)
     return {
         "kinds": words["kinds"], "doubled": words["doubled"], "length": F.log1p(F.length(t)),
         "spaces": _share(t, " "), "capitals": _share(t, r"\p{Lu}"), "digits": _share(t, "[0-9]"), "stops": _share(t, "[.,;:]"),

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from seclake.llm.columns import cut_lineage, read_table
 from seclake.llm.labelled import held_out, training_keys
 
-STEM = 5
+STEM = 4
 INSULTS = ("disgusting", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "ugly", "useless", "worthless")
 #: Second-person words of English, German, French and Spanish.
 YOU = frozenset(("you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine", "ihr", "euch", "tu", "te", "toi", "ton", "ta", "vous", "votre", "ti", "tus", "usted"))
-#: Learned stems: at most so many, each in so many toxic texts, and so many times as frequent there as in others.
-LEARNED, LEAST_TEXTS, LIFT = 400, 4, 8.0
+#: Learned stems: at most so many, each in this share of toxic texts, and so many times as frequent there as in others.
+LEARNED, LEAST_SHARE, LIFT = 400, 0.01, 8.0
 THRESHOLD = 0.5
 
 
@@ -46,7 +46,7 @@ def learn_stems(known: DataFrame) -> set[str]:
     totals = known.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")).first()
     counts = stems.groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
     lift = F.col("toxic") * ((totals.other or 0) + 1) / ((F.col("other") + 1) * ((totals.toxic or 0) + 1))
-    found = counts.where((F.col("toxic") >= LEAST_TEXTS) & (lift >= LIFT)).orderBy(F.desc("toxic"), "stem").limit(LEARNED)
+    found = counts.where((F.col("toxic") >= F.lit(3 + LEAST_SHARE * (totals.toxic or 0))) & (lift >= LIFT)).orderBy(F.desc("toxic"), "stem").limit(LEARNED)
     return {row.stem for row in found.collect()} | {word[:STEM] for word in INSULTS}
 
 
