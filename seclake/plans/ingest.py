@@ -26,7 +26,7 @@ from seclake.operators.quality import issues_for_source, manifest_for_source
 from seclake.schemas import SOURCES, source_schema
 from seclake.session import database_name, workspace
 from seclake.sources import lake as L
-from seclake.sources.objects import current_rows, current_versions, routed_current_versions, select_input_objects
+from seclake.sources.objects import current_rows, current_versions, newer_than_held, routed_current_versions, select_input_objects
 from seclake.sources.tables import LogTables, load_tables
 
 
@@ -67,23 +67,21 @@ def ingest_versions(
     ]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Per source: files, rows and issues in this run, plus the files that
-        # replace an earlier version and now have no rows or no issues; those
-        # need their old partitions cleared. Bounded by the files of the run.
-        before = L.read_manifest(spark, lake).select("object_key", F.col("version_id").alias("_prev"))
-        replaced = manifest.join(before, "object_key").where(F.col("_prev") != F.col("version_id"))
+        # have no rows or no issues now but still have some in the lake, left
+        # by an earlier version or by a run that stopped before its manifest.
         totals = {r["source"]: r for r in manifest.groupBy("source").agg(
             F.count(F.lit(1)).alias("files"), F.sum("record_count").alias("rows"),
             F.sum("issues_count").alias("issues")).collect()}
-        cleared = replaced.where((F.col("record_count") == 0) | (F.col("issues_count") == 0)).select(
-            "source", "object_key", "record_count", "issues_count").collect()
+        without_issues = manifest.where("issues_count = 0").select("object_key")
+        issue_free = L.held_files(spark.table(lake.table("issues")), without_issues)
 
-        issues, issue_free = [], []
+        issues = []
         for name, v in per_source.items():
             if name not in totals:
                 continue
             schema = source_schema(name)
-            emptied = [r["object_key"] for r in cleared if r["source"] == name and r["record_count"] == 0]
-            issue_free += [r["object_key"] for r in cleared if r["source"] == name and r["issues_count"] == 0]
+            without_rows = manifest.where((F.col("source") == name) & (F.col("record_count") == 0)).select("object_key")
+            emptied = L.held_files(spark.table(lake.processed_table(name)), without_rows)
             rows = current_rows(tables.raw_for(schema), v)
             if totals[name]["rows"] or emptied:
                 L.write_processed(lake, schema, normalize_table(rows, schema, processed_at), emptied)
@@ -179,14 +177,14 @@ def resume_ingest(spark: SparkSession, data_dir: str, run_time=None) -> DataFram
     """Finish a stopped run: ingest current routed versions missing from
     `ingest_state`, record them, and return the list that was ingested.
 
-    Versions the earlier run finished are left untouched.
+    Versions that the earlier run or this lake finished are left untouched.
     """
     tables = load_tables(spark, data_dir)
     candidates = routed_current_versions(tables.object_events)
     todo = candidates.join(tables.ingest_state.select("object_key", "version_id"),
                            ["object_key", "version_id"], "left_anti")
     lake = open_lake(spark, data_dir, "resume_ingest")
-    ingest_versions(spark, tables, todo, lake, run_time)
+    ingest_versions(spark, tables, newer_than_held(todo, L.read_manifest(spark, lake)), lake, run_time)
     return todo.select("object_key", "version_id", "source", "event_time")
 
 
@@ -228,7 +226,7 @@ def reingest_replace(spark: SparkSession, data_dir: str, run_time=None) -> DataF
 
     The lake first receives the uploads in arrival order (the earlier
     version of a re-uploaded key, then the current one), as successive runs
-    would; the report lists every replacement with its old and new row counts.
+    would, and never a version older than the one it holds; the report lists every replacement with its old and new row counts.
     """
     tables = load_tables(spark, data_dir)
     lake = open_lake(spark, data_dir, "reingest_replace")
@@ -239,7 +237,7 @@ def reingest_replace(spark: SparkSession, data_dir: str, run_time=None) -> DataF
                          ["object_key", "version_id"])
         .withColumn("event_time", F.col("first_seen"))
     )
-    ingest_versions(spark, tables, earlier, lake, run_time)
+    ingest_versions(spark, tables, newer_than_held(earlier, L.read_manifest(spark, lake)), lake, run_time)
     current = routed_current_versions(tables.object_events).join(report.select("object_key"), "object_key", "left_semi")
-    ingest_versions(spark, tables, current, lake, run_time)
+    ingest_versions(spark, tables, newer_than_held(current, L.read_manifest(spark, lake)), lake, run_time)
     return report

@@ -1,13 +1,15 @@
 """Report exports: one quoted CSV file per report, and typed reads of them.
 
 A dashboard loads the nine reports as named CSV files with a header and
-every value in double quotes. Reports are bounded (top-k lists, hours, days,
-users by gateway), so each is written by a single task; the ordering of a
-sorted report survives the single-partition coalesce.
+every value in double quotes. Each report is one file and so written by a single task, which keeps its
+order. All but the VPN sessions (a row per user and gateway) have a bounded
+number of rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Column types of each exported report: counts and sums BIGINT, ports INT,
@@ -36,8 +38,23 @@ CSV_OPTIONS = {
 
 
 def write_quoted_csv(df: DataFrame, path: str) -> None:
-    """Write a bounded report as one CSV file with a header, all values quoted."""
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
+    """Write a report as one CSV file with a header, all values quoted.
+
+    A single task writes it to a folder of its own; the finished file then
+    takes the place of an earlier export in one step.
+    """
+    folder = f"{path}.{uuid.uuid4().hex}"
+    df.coalesce(1).write.options(**CSV_OPTIONS).option("quoteAll", "true").csv(folder)
+    sc = df.sparkSession.sparkContext
+    fs = sc._jvm.org.apache.hadoop.fs
+    target, made = fs.Path(path), fs.Path(folder)
+    conf = sc._jsc.hadoopConfiguration()
+    store = made.getFileSystem(conf)
+    (part,) = [f.getPath() for f in store.listStatus(made) if f.getPath().getName().startswith("part-")]
+    how = sc._gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    how[0] = getattr(fs, "Options$Rename").OVERWRITE
+    fs.FileContext.getFileContext(store.getUri(), conf).rename(part, store.makeQualified(target), how)
+    store.delete(made, True)
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -152,6 +152,13 @@ def _insert_overwrite(df: DataFrame, table: str) -> None:
         spark.conf.set(key, before)
 
 
+def held_files(table: DataFrame, keys: DataFrame) -> list[str]:
+    """Those of `keys` (object_key) that have rows in `table`."""
+    if keys.isEmpty():
+        return []
+    return [r.object_key for r in keys.join(table.select("object_key"), "object_key", "left_semi").distinct().collect()]
+
+
 def clear_file_partitions(spark: SparkSession, table: str, columns: list[str], keys: list[str]) -> None:
     """Empty the `object_key` partitions of `keys` (files whose new version
     has no rows). One metadata statement per file; only re-uploaded files

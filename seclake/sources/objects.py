@@ -5,12 +5,9 @@ All of it derives from the object-created feed, which holds one row per
 delivery: a version can be delivered twice, and a key can be uploaded again
 with new content. The feed grows with the number of files, not rows.
 
-Narrowing a raw table to current versions never joins it with the whole
-listing: selection and routing are expressions on the row's own key, and
-only the replaced versions (a set that grows with re-uploads) are removed
-with an anti-join. That set, and any explicit version list, is counted
-first and broadcast only under a proven row bound; beyond it the join is a
-shuffle join, which adaptive execution splits when one file is hot.
+A raw table is narrowed to current versions by a left-semi join, so rows whose
+version the feed does not name, or no longer names last, are left out. The
+listing is small beside the rows; adaptive execution picks how to join.
 """
 
 from __future__ import annotations
@@ -22,11 +19,6 @@ from pyspark.sql import functions as F
 
 from seclake.functions.paths import is_log_object, route_source
 
-# Largest version list broadcast to every task (rows of key and version id,
-# about 100 bytes each); larger lists are joined with a shuffle.
-MAX_BROADCAST_VERSIONS = 2_000_000
-
-
 def select_input_objects(events: DataFrame) -> DataFrame:
     """One row per (object_key, version_id) under `raw/` ending in `.csv`.
 
@@ -126,50 +118,29 @@ def skipped_objects(events: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(versions: DataFrame, max_rows: int = MAX_BROADCAST_VERSIONS) -> DataFrame:
-    """`versions` marked for broadcast when it has at most `max_rows` rows.
+def newer_than_held(versions: DataFrame, held: DataFrame) -> DataFrame:
+    """Versions newer than the one that `held` (a lake's manifest) has for
+    their key, and those of new keys.
 
-    Counting runs a small job over the listing; the bound is what makes the
-    broadcast safe, and beyond it the caller's join shuffles instead.
+    The same version delivered again is not newer, so it changes nothing.
     """
-    return F.broadcast(versions) if versions.count() <= max_rows else versions
-
-
-def replaced_versions(events: DataFrame) -> DataFrame:
-    """Selected (object_key, version_id) pairs that are not their key's
-    current version: the uploads a later upload replaced."""
-    current = current_versions(events).select("object_key", F.col("version_id").alias("_current"))
+    h = held.select("object_key", F.col("version_id").alias("_held_version"), F.col("_latest").alias("_held"))
     return (
-        select_input_objects(events).select("object_key", "version_id")
-        .join(current, "object_key")
-        .where(F.col("version_id") != F.col("_current"))
-        .select("object_key", "version_id")
+        versions.join(h, "object_key", "left")
+        .where(F.col("_held").isNull() | ((F.col("_latest") > F.col("_held")) & (F.col("version_id") != F.col("_held_version"))))
+        .drop("_held", "_held_version")
     )
 
 
-_REPLACED: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
-
-
 def current_source_rows_of(raw: DataFrame, events: DataFrame, source: str) -> DataFrame:
     """Rows of `raw` in the current version of a selected key routed to `source`.
 
-    Selection and routing are evaluated on each row's key (pushed into the
-    scan where possible); replaced versions are removed by an anti-join with
-    their bounded, broadcast-when-small list.
+    Selection and routing are also evaluated on each row's key, before the join.
     """
-    replaced = _REPLACED.get(events)
-    if replaced is None:
-        replaced = bounded_broadcast(replaced_versions(events))
-        _REPLACED[events] = replaced
     routed = raw.where(is_log_object("object_key") & (route_source("object_key") == F.lit(source)))
-    return routed.join(replaced, ["object_key", "version_id"], "left_anti")
+    return current_rows(routed, routed_current_versions(events, source))
 
 
 def current_rows(raw: DataFrame, versions: DataFrame) -> DataFrame:
-    """Rows of `raw` that belong to one of `versions` (object_key, version_id).
-
-    A left-semi join against the (bounded, broadcast-when-small) version
-    list: the raw side is never widened, and each raw row is kept at most once.
-    """
-    keys = bounded_broadcast(versions.select("object_key", "version_id"))
-    return raw.join(keys, ["object_key", "version_id"], "left_semi")
+    """Rows of `raw` that belong to one of `versions` (object_key, version_id)."""
+    return raw.join(versions.select("object_key", "version_id"), ["object_key", "version_id"], "left_semi")

@@ -53,6 +53,10 @@ class LogTables:
         self._dir = data_dir
         self._open: dict[str, DataFrame] = {}
 
+    def reopened(self) -> "LogTables":
+        """The same tables with the files that they hold now."""
+        return LogTables(self._spark, self._dir)
+
     def _table(self, name: str) -> DataFrame:
         if name not in self._open:
             self._open[name] = read_table(self._spark, self._dir, name)

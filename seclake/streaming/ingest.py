@@ -9,6 +9,8 @@ micro-batch's files with the same per-file replacement as batch ingest:
 * per key, the batch's latest version is ingested only if it is newer
   (event_time, then sequencer) than the version the lake already holds, so
   a repeated or out-of-date delivery changes nothing;
+* the landed tables are opened anew for every micro-batch, so rows that land
+  while the stream runs are read;
 * data and issues are written before the manifest row that describes them.
 
 Progress lives in the stream checkpoint; a micro-batch replayed after a
@@ -31,7 +33,7 @@ from seclake.operators.reports import daily_summary_unsorted
 from seclake.plans.ingest import ingest_versions
 from seclake.schemas import source_schema
 from seclake.sources import lake as L
-from seclake.sources.objects import current_rows
+from seclake.sources.objects import current_rows, newer_than_held
 from seclake.sources.tables import LANDED_SCHEMAS, LogTables
 
 
@@ -67,19 +69,6 @@ def batch_versions(batch: DataFrame) -> DataFrame:
     )
 
 
-def newer_than_lake(versions: DataFrame, held: DataFrame) -> DataFrame:
-    """Versions newer than the one the lake holds for their key (or new keys).
-
-    The same version delivered again is not newer, so it changes nothing.
-    """
-    h = held.select("object_key", F.col("version_id").alias("_held_version"), F.col("_latest").alias("_held"))
-    return (
-        versions.join(h, "object_key", "left")
-        .where(F.col("_held").isNull() | ((F.col("_latest") > F.col("_held")) & (F.col("version_id") != F.col("_held_version"))))
-        .drop("_held", "_held_version")
-    )
-
-
 class IngestBatches:
     """The `foreachBatch` function of the ingest stream."""
 
@@ -99,9 +88,9 @@ class IngestBatches:
                 skipped.select("object_key", "version_id", F.col("event_time").alias("first_seen"), "_latest"),
                 self.lake, "skipped",
             )
-            routed = newer_than_lake(versions.where(F.col("source").isNotNull()), L.read_manifest(spark, self.lake))
+            routed = newer_than_held(versions.where(F.col("source").isNotNull()), L.read_manifest(spark, self.lake))
             run_time = self.run_time or dt.datetime.now(dt.timezone.utc)
-            ingest_versions(spark, self.tables, routed, self.lake, run_time)
+            ingest_versions(spark, self.tables.reopened(), routed, self.lake, run_time)
         finally:
             batch.unpersist()
 
@@ -147,15 +136,16 @@ class ManifestBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        routed = newer_than_lake(
+        routed = newer_than_held(
             batch_versions(batch).where(F.col("source").isNotNull()), L.read_manifest(spark, self.lake)
         )
+        tables = self.tables.reopened()
         parts = []
         for name in ("firewall", "vpn", "vpc-flow"):
             schema = source_schema(name)
             v = routed.where(F.col("source") == name)
             parts.append(
-                manifest_for_source(v.drop("_latest"), self.tables.raw_for(schema), schema)
+                manifest_for_source(v.drop("_latest"), tables.raw_for(schema), schema)
                 .join(v.select("object_key", "version_id", "_latest"), ["object_key", "version_id"])
             )
         manifest = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -199,16 +189,17 @@ class DailySummaryBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        routed = newer_than_lake(
+        routed = newer_than_held(
             batch_versions(batch).where(F.col("source") == "firewall"), L.read_manifest(spark, self.lake)
         )
         schema = source_schema("firewall")
+        raw = self.tables.reopened().raw_for(schema)
         rows = apply_types(
-            normalize_table(current_rows(self.tables.raw_for(schema), routed), schema, self.run_time),
+            normalize_table(current_rows(raw, routed), schema, self.run_time),
             schema,
         )
         L.append_log(daily_summary_by_file(rows), self.lake, "daily_partials")
-        manifest = manifest_for_source(routed.drop("_latest"), self.tables.raw_for(schema), schema).join(
+        manifest = manifest_for_source(routed.drop("_latest"), raw, schema).join(
             routed.select("object_key", "version_id", "_latest"), ["object_key", "version_id"]
         )
         L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), self.lake, "manifest")
