@@ -37,7 +37,7 @@ SAMPLES = 2
 #: Above 1 the likeliest segmentations win more often.
 SHARPNESS = 1.0
 #: Characters of text handled at once; a longer text is handled alone.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 NONE = np.float32(-np.inf)
 
 
