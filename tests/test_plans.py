@@ -48,9 +48,8 @@ def test_report_scan_is_pruned_and_filtered(spark):
     assert read_schema.startswith("struct<object_key:string,version_id:string,action:string,src_ip:string>")
     # The partial aggregate runs before the shuffle.
     assert text.index("partial_count") > text.index("Exchange hashpartitioning(src_ip")
-    # Replaced versions leave through a broadcast anti-join: the raw rows are
-    # never shuffled to find their current version.
-    assert "LeftSemi" in text  # only current versions
+    # Only rows of current versions stay.
+    assert "LeftSemi" in text
     assert text.count("Exchange hashpartitioning(object_key") == text.count("hashpartitioning(object_key")
 
 
