@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclake.functions.ratios import safe_ratio
@@ -46,40 +46,52 @@ def severity_heatmap(severity_by_hour: DataFrame) -> DataFrame:
 def vpn_kpis(sessions: DataFrame, failed: DataFrame) -> DataFrame:
     """Active users, failed logins of the report's users, data GB, session hours."""
     failed_total = failed.agg(F.coalesce(F.sum("failed_attempts"), F.lit(0)).cast("bigint").alias("failed_attempts"))
-    return (
-        M.active_vpn_users(sessions)
-        .crossJoin(failed_total)
-        .crossJoin(M.vpn_data_gb(sessions))
-        .crossJoin(M.vpn_session_hours(sessions))
-        .select("active_users", "failed_attempts", "data_gb", "session_hours")
+    return M.session_totals(sessions).crossJoin(failed_total).select(
+        "active_users", "failed_attempts", "data_gb", "session_hours"
     )
 
 
-def _leader(df: DataFrame, key: str, metric: str, name: str) -> DataFrame:
-    """The rank-one row of `df` as (metric, subject, value): largest `metric`
-    (nulls below every number), ties broken by `key` ascending with null
-    last. A partial `min_by` aggregate, so it never sorts a whole group; no
-    row when `df` is empty.
+def _leader(key: str, metric: str, only: str = "true") -> Column:
+    """The rank-one row as (subject, value): largest `metric` (nulls below
+    every number), ties broken by `key` ascending with null last; null when no
+    row satisfies `only`. An aggregate with a partial step, so it never sorts a
+    whole group.
     """
     k, m = ident(key), ident(metric)
-    best = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(
-            f"min_by(named_struct('s', CAST({k} AS STRING), 'v', CAST({m} AS DOUBLE)), "
-            f"named_struct('m_null', {m} IS NULL, 'm', -{m}, 'k_null', {k} IS NULL, 'k', {k}))"
-        ).alias("b"),
+    return F.expr(
+        f"min_by(named_struct('subject', CAST({k} AS STRING), 'value', CAST({m} AS DOUBLE)), "
+        f"named_struct('m_null', {m} IS NULL, 'm', -{m}, 'k_null', {k} IS NULL, 'k', {k})) FILTER (WHERE {only})"
     )
-    return best.where(F.col("_n") > 0).select(
-        F.lit(name).alias("metric"), F.col("b.s").alias("subject"), F.col("b.v").alias("value")
+
+
+def _total(value: Column, rows: Column) -> Column:
+    """(null, value), or null when `rows` is not above zero."""
+    return F.when(rows > 0, F.struct(F.lit(None).cast("string").alias("subject"), value.cast("double").alias("value")))
+
+
+def _findings(df: DataFrame, **metrics: Column) -> DataFrame:
+    """One aggregate over `df`, unpacked to (metric, subject, value) rows;
+    metrics that are null have none."""
+    found = F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("found")) for name in metrics])
+    rows = df.agg(*[column.alias(name) for name, column in metrics.items()]).select(
+        F.inline(F.filter(found, lambda row: row["found"].isNotNull())))
+    return rows.select("metric", "found.subject", "found.value")
+
+
+def _failed_findings(failed: DataFrame) -> DataFrame:
+    return _findings(
+        failed,
+        top_failed_user=_leader("user", "failed_attempts"),
+        total_failed_auth=_total(F.sum("failed_attempts"), F.count(F.lit(1))),
     )
 
 
 def key_findings(firewall: DataFrame, vpn_failed: DataFrame, flow: DataFrame) -> DataFrame:
     """Headline findings: totals, block rate and each report's leader.
 
-    All firewall findings come from one scan: a GROUPING SETS aggregate over
-    (src_ip), (country_src) and () counts denials, bytes and events per
-    group, and each leader is a partial `min_by` over its grouping set.
+    Each input is scanned once. For the firewall, a GROUPING SETS aggregate
+    over (src_ip), (country_src) and () counts denials, bytes and events per
+    group, and one more aggregate takes every finding from its grouping set.
     `vpn_failed` is the failed-login report (its top users); `flow` holds
     typed flow rows. A metric whose report would be empty has no row.
     """
@@ -90,31 +102,20 @@ def key_findings(firewall: DataFrame, vpn_failed: DataFrame, flow: DataFrame) ->
         F.sum(event_bytes()).alias("bytes"),
         F.count(F.lit(1)).alias("events"),
     )
-    by_ip, by_country, overall = (sets.where(F.col("g") == g) for g in (1, 2, 3))
-    totals = overall.select(
-        F.inline(F.array(
-            F.struct(F.lit("total_events").alias("metric"), F.lit(None).cast("string").alias("subject"),
-                     F.col("events").cast("double").alias("value")),
-            F.struct(F.lit("block_rate").alias("metric"), F.lit(None).cast("string").alias("subject"),
-                     safe_ratio(F.col("denied"), F.col("events")).alias("value")),
-        ))
-    )
+    overall = lambda column: F.sum(F.when(F.col("g") == 3, F.col(column)))
     rejected = flow.where(F.col("action") == DENY).groupBy("dst_port").agg(F.count(F.lit(1)).alias("n"))
-    failed_total = vpn_failed.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("failed_attempts").cast("double").alias("value"),
-    ).where(F.col("_n") > 0)
-    rows = [
-        totals,
-        _leader(by_ip.where(F.col("denied") > 0), "src_ip", "denied", "top_blocked_ip"),
-        _leader(by_country.where(F.col("denied") > 0), "country_src", "denied", "top_denied_country"),
-        _leader(rejected, "dst_port", "n", "top_rejected_port"),
-        _leader(vpn_failed, "user", "failed_attempts", "top_failed_user"),
-        failed_total.select(F.lit("total_failed_auth").alias("metric"), F.lit(None).cast("string").alias("subject"),
-                            "value"),
-        _leader(by_ip, "src_ip", "bytes", "top_talker"),
-    ]
-    return reduce(DataFrame.unionByName, rows)
+    return (
+        _findings(
+            sets,
+            total_events=_total(overall("events"), overall("events")),
+            block_rate=_total(safe_ratio(overall("denied"), overall("events")), overall("events")),
+            top_blocked_ip=_leader("src_ip", "denied", "g = 1 AND denied > 0"),
+            top_denied_country=_leader("country_src", "denied", "g = 2 AND denied > 0"),
+            top_talker=_leader("src_ip", "bytes", "g = 1"),
+        )
+        .unionByName(_findings(rejected, top_rejected_port=_leader("dst_port", "n")))
+        .unionByName(_failed_findings(vpn_failed))
+    )
 
 
 def key_findings_from_reports(
@@ -127,22 +128,17 @@ def key_findings_from_reports(
 ) -> DataFrame:
     """Key findings from already computed reports (for example the exported
     files): totals from the daily summary and each report's leader."""
-    rate = M.block_rate(daily).crossJoin(daily.agg(F.count(F.lit(1)).alias("_n"))).where(F.col("_n") > 0)
-    failed_sum = failed.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum("failed_attempts"), F.lit(0)).cast("double").alias("value"),
-    ).where(F.col("_n") > 0)
+    days = F.count(F.lit(1))
     rows = [
-        rate.select(F.lit("total_events").alias("metric"), F.lit(None).cast("string").alias("subject"),
-                    F.col("total_events").cast("double").alias("value")),
-        rate.select(F.lit("block_rate").alias("metric"), F.lit(None).cast("string").alias("subject"),
-                    F.col("block_rate").alias("value")),
-        _leader(top_blocked, "src_ip", "blocked_count", "top_blocked_ip"),
-        _leader(denied_country, "country_src", "denied_count", "top_denied_country"),
-        _leader(rejected_ports, "dst_port", "rejected_count", "top_rejected_port"),
-        _leader(failed, "user", "failed_attempts", "top_failed_user"),
-        failed_sum.select(F.lit("total_failed_auth").alias("metric"), F.lit(None).cast("string").alias("subject"),
-                          "value"),
-        _leader(talkers, "src_ip", "total_bytes", "top_talker"),
+        _findings(
+            daily,
+            total_events=_total(F.sum("total_events"), days),
+            block_rate=_total(safe_ratio(F.sum("blocked"), F.sum("total_events")), days),
+        ),
+        _findings(top_blocked, top_blocked_ip=_leader("src_ip", "blocked_count")),
+        _findings(denied_country, top_denied_country=_leader("country_src", "denied_count")),
+        _findings(rejected_ports, top_rejected_port=_leader("dst_port", "rejected_count")),
+        _failed_findings(failed),
+        _findings(talkers, top_talker=_leader("src_ip", "total_bytes")),
     ]
     return reduce(DataFrame.unionByName, rows)

@@ -8,7 +8,7 @@ user), so it composes lazily with the report that feeds it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclake.functions.ratios import safe_ratio
@@ -22,16 +22,16 @@ PRIMARY_GATEWAY = "vpn-gw-01"
 SECONDARY_GATEWAY = "vpn-gw-02"
 
 
-def select_days(daily: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Daily-summary rows whose day text lies in [start, end], both included.
+def select_days(rows: DataFrame, start: str | None = None, end: str | None = None, day: str = "day") -> DataFrame:
+    """Rows whose day text (the expression `day`) lies in [start, end], both included.
 
     Without a range every row counts, unparsed and null days included.
     """
     if start is not None:
-        daily = daily.where(F.col("day") >= F.lit(start))
+        rows = rows.where(F.expr(day) >= F.lit(start))
     if end is not None:
-        daily = daily.where(F.col("day") <= F.lit(end))
-    return daily
+        rows = rows.where(F.expr(day) <= F.lit(end))
+    return rows
 
 
 def block_rate(daily: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -47,23 +47,37 @@ def block_rate(daily: DataFrame, start: str | None = None, end: str | None = Non
     )
 
 
+def _active_users() -> Column:
+    return F.count_distinct("user").alias("active_users")
+
+
+def _data_gb() -> Column:
+    return (F.coalesce(F.sum("total_bytes"), F.lit(0)).cast("double") / F.lit(1e9)).alias("data_gb")
+
+
+def _session_hours() -> Column:
+    return (F.coalesce(F.sum("total_session_sec"), F.lit(0)).cast("double") / F.lit(3600.0)).alias("session_hours")
+
+
+def session_totals(sessions: DataFrame) -> DataFrame:
+    """Every scalar that the session report gives, in one aggregate: active
+    users, data GB, session hours and the gateway sums with their imbalance."""
+    return _imbalance(sessions.agg(_active_users(), _data_gb(), _session_hours(), *_gateway_bytes()))
+
+
 def active_vpn_users(sessions: DataFrame) -> DataFrame:
     """Distinct non-null users with a successful VPN event."""
-    return sessions.agg(F.count_distinct("user").alias("active_users"))
+    return sessions.agg(_active_users())
 
 
 def vpn_data_gb(sessions: DataFrame) -> DataFrame:
     """Successful-event VPN bytes in decimal gigabytes (1e9 bytes)."""
-    return sessions.agg(
-        (F.coalesce(F.sum("total_bytes"), F.lit(0)).cast("double") / F.lit(1e9)).alias("data_gb")
-    )
+    return sessions.agg(_data_gb())
 
 
 def vpn_session_hours(sessions: DataFrame) -> DataFrame:
     """Successful-event VPN session time in hours."""
-    return sessions.agg(
-        (F.coalesce(F.sum("total_session_sec"), F.lit(0)).cast("double") / F.lit(3600.0)).alias("session_hours")
-    )
+    return sessions.agg(_session_hours())
 
 
 def failed_auth_avg(failed: DataFrame) -> DataFrame:
@@ -96,7 +110,7 @@ def failed_auth_deviation(failed: DataFrame) -> DataFrame:
     return _with_mean_deviation(failed, "_mean").select("user", "failed_attempts", "deviation")
 
 
-def deviation_color(deviation) -> F.Column:
+def deviation_color(deviation: Column) -> Column:
     return F.when(deviation >= 0, F.lit(ABOVE_AVERAGE_COLOR)).otherwise(F.lit(BELOW_AVERAGE_COLOR))
 
 
@@ -116,12 +130,12 @@ def failed_auth_all_users(failed_all: DataFrame) -> DataFrame:
     )
 
 
-def _gateway_sums(sessions: DataFrame, group: list[str]) -> DataFrame:
+def _gateway_bytes() -> list[Column]:
     gw = F.col("vpn_gateway")
-    return sessions.groupBy(*group).agg(
-        F.coalesce(F.sum(F.when(gw == PRIMARY_GATEWAY, F.col("total_bytes"))), F.lit(0)).cast("bigint").alias("gw01_bytes"),
-        F.coalesce(F.sum(F.when(gw == SECONDARY_GATEWAY, F.col("total_bytes"))), F.lit(0)).cast("bigint").alias("gw02_bytes"),
-    )
+    return [
+        F.coalesce(F.sum(F.when(gw == gateway, F.col("total_bytes"))), F.lit(0)).cast("bigint").alias(name)
+        for name, gateway in (("gw01_bytes", PRIMARY_GATEWAY), ("gw02_bytes", SECONDARY_GATEWAY))
+    ]
 
 
 def _imbalance(df: DataFrame) -> DataFrame:
@@ -135,23 +149,20 @@ def gateway_imbalance(sessions: DataFrame) -> DataFrame:
     Other gateways and other spellings are ignored; a user seen on one of
     the two only gets 2.0, and 0.0 when both are 0.
     """
-    return _imbalance(_gateway_sums(sessions, ["user"])).select("user", "gw01_bytes", "gw02_bytes", "imbalance")
+    return _imbalance(sessions.groupBy("user").agg(*_gateway_bytes())).select("user", "gw01_bytes", "gw02_bytes", "imbalance")
 
 
 def gateway_imbalance_overall(sessions: DataFrame) -> DataFrame:
     """The same imbalance over every user at once (not an average of users)."""
-    return _imbalance(_gateway_sums(sessions, [])).select("gw01_bytes", "gw02_bytes", "imbalance")
+    return _imbalance(sessions.agg(*_gateway_bytes())).select("gw01_bytes", "gw02_bytes", "imbalance")
 
 
 def measure_table(daily: DataFrame, sessions: DataFrame, failed: DataFrame) -> DataFrame:
     """The scalar measures as (measure, value) rows, all DOUBLE."""
     row = (
         block_rate(daily).select(F.col("block_rate").alias("block_rate"))
-        .crossJoin(active_vpn_users(sessions))
-        .crossJoin(vpn_data_gb(sessions))
-        .crossJoin(vpn_session_hours(sessions))
+        .crossJoin(session_totals(sessions))
         .crossJoin(failed_auth_avg(failed))
-        .crossJoin(gateway_imbalance_overall(sessions).select("imbalance"))
     )
     names = {
         "block_rate": "block_rate",

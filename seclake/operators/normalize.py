@@ -63,15 +63,15 @@ def is_missing(present, name: str) -> Column:
 
 
 def missing_count(df: DataFrame, schema: SourceSchema) -> Column:
-    """Number of declared fields of the row that are missing."""
+    """Number of required fields of the row that are missing."""
     cols = set(df.columns)
-    return F.expr(" + ".join(f"CAST({_missing_sql(cols, f)} AS INT)" for f in schema.fields))
+    return F.expr(" + ".join(["0", *(f"CAST({_missing_sql(cols, f)} AS INT)" for f in schema.required)]))
 
 
 def has_issues(df: DataFrame, schema: SourceSchema) -> Column:
-    """True when any declared field of the row is missing."""
+    """True when any required field of the row is missing."""
     cols = set(df.columns)
-    return F.expr(" OR ".join(_missing_sql(cols, f) for f in schema.fields))
+    return F.expr(" OR ".join(["false", *(_missing_sql(cols, f) for f in schema.required)]))
 
 
 def conform(df: DataFrame, schema: SourceSchema, keep: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:

@@ -8,6 +8,7 @@ spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from seclake.functions.sqltext import ident, text
 from seclake.operators.normalize import missing_count
 from seclake.operators.numbering import running_totals
-from seclake.schemas import SOURCES, SourceSchema
+from seclake.schemas import SOURCES, SourceSchema, with_optional
 from seclake.sources.objects import current_rows, current_source_rows_of, routed_current_versions
 from seclake.sources.tables import LogTables
 
@@ -37,14 +38,14 @@ def file_row_numbers(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def _missing_fields(df: DataFrame, schema: SourceSchema):
-    """Array of (pos, field) for the row's missing declared fields, in schema order."""
+    """Array of (pos, field) for the row's missing required fields, in schema order."""
     present = set(df.columns)
     items = ", ".join(
         (f"IF({ident(f)} IS NULL OR {ident(f)} = '', named_struct('pos', {i}, 'field', {text(f)}), NULL)"
          if f in present else f"named_struct('pos', {i}, 'field', {text(f)})")
-        for i, f in enumerate(schema.fields)
+        for i, f in enumerate(schema.required)
     )
-    return F.expr(f"filter(array({items}), x -> x IS NOT NULL)")
+    return F.expr(f"filter(CAST(array({items}) AS ARRAY<STRUCT<pos: INT, field: STRING>>), x -> x IS NOT NULL)")
 
 
 def current_source_rows(tables: LogTables, schema: SourceSchema) -> DataFrame:
@@ -98,6 +99,17 @@ def quality_issues(tables: LogTables, first: int | None = None) -> DataFrame:
     ])
 
 
+def required_field_issues(tables: LogTables, optional_fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Current log rows that lack a required field, with the names of those
+    fields in schema order. `optional_fields` maps a source to the fields that
+    its rows may lack."""
+    parts = []
+    for s in with_optional(optional_fields):
+        missing = _missing_fields(rows := current_source_rows(tables, s), s)
+        parts.append(rows.select(F.lit(s.name).alias("source"), "object_key", "line_no", missing["field"].alias("missing")))
+    return reduce(DataFrame.unionByName, parts).where(F.size("missing") > 0)
+
+
 def issue_sample(tables: LogTables, n: int = 10) -> DataFrame:
     """The first `n` issues of each file, in row then schema order."""
     return quality_issues(tables, first=n)

@@ -17,7 +17,9 @@ from seclake.operators import normalize as N
 from seclake.operators import profiling as P
 from seclake.operators import quality as Q
 from seclake.operators import reports as R
+from seclake.operators import threats as T
 from seclake.plans.views import processed_rows, typed_rows
+from seclake.schemas import SOURCE_NAMES
 from seclake.sources import objects as O
 from seclake.sources.tables import load_tables
 
@@ -327,12 +329,17 @@ def vpn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.vpn_kpis(R.vpn_sessions(vpn), R.vpn_failed_auth(vpn))
 
 
-def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key findings: totals, block rate and each report's leader."""
+def key_findings(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Key findings: totals, block rate and each report's leader, over the rows
+    whose day lies in [start, end] (all rows when no range is given)."""
     t = load_tables(spark, data_dir)
-    return D.key_findings(
-        typed_rows(t, "firewall"), R.vpn_failed_auth(typed_rows(t, "vpn")), typed_rows(t, "vpc-flow")
-    )
+    firewall, vpn, flow = (M.select_days(typed_rows(t, s), start, end, "substring(timestamp, 1, 10)") for s in SOURCE_NAMES)
+    return D.key_findings(firewall, R.vpn_failed_auth(vpn), flow)
+
+
+def key_findings_by_day(spark: SparkSession, data_dir: str, start: str = "2026-03-08", end: str = "2026-03-14") -> DataFrame:
+    """Key findings of one week, or of the days that a viewer picks."""
+    return key_findings(spark, data_dir, start, end)
 
 
 def measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,3 +348,32 @@ def measures(spark: SparkSession, data_dir: str) -> DataFrame:
     fw, vpn = typed_rows(t, "firewall"), typed_rows(t, "vpn")
     return M.measure_table(R.daily_summary_unsorted(fw), R.vpn_sessions(vpn), R.vpn_failed_auth(vpn))
 
+
+
+# ---------------------------------------------------------------- threats
+
+
+def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source address across the three logs, and which of them refuse it."""
+    t = load_tables(spark, data_dir)
+    return T.address_activity(*(typed_rows(t, s) for s in SOURCE_NAMES))
+
+
+def port_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each address's denied traffic probed per day."""
+    t = load_tables(spark, data_dir)
+    return T.port_scans(typed_rows(t, "firewall"), typed_rows(t, "vpc-flow"))
+
+
+def logins_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful VPN logins that follow a burst of failed ones."""
+    return T.logins_after_failures(_vpn(spark, data_dir))
+
+
+#: A successful VPN event has no reason for failure.
+OPTIONAL_FIELDS = {"vpn": ("failure_reason",)}
+
+
+def required_field_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows that lack a field which they really need."""
+    return Q.required_field_issues(load_tables(spark, data_dir), OPTIONAL_FIELDS)

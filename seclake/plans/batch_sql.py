@@ -514,6 +514,51 @@ UNION ALL
 SELECT * FROM (SELECT 'top_talker', src_ip, CAST(sum(bytes_sent + bytes_received) AS DOUBLE) AS b FROM fw
                GROUP BY src_ip ORDER BY b DESC NULLS LAST, src_ip ASC NULLS LAST LIMIT 1)"""
 
+_ACCEPTED = _canonical_ts('"timestamp"')
+
+KEY_FINDINGS_BY_DAY_SQL = KEY_FINDINGS_SQL
+for _name in ("fw", "vpn", "flow"):  # the processed rows of the range only
+    KEY_FINDINGS_BY_DAY_SQL = KEY_FINDINGS_BY_DAY_SQL.replace(
+        f" FROM {_name}_text", f" FROM {_name}_text WHERE substr(\"timestamp\", 1, 10) BETWEEN '2026-03-08' AND '2026-03-14'")
+
+ADDRESS_ACTIVITY_SQL = _with(VERSIONS_CTE, FW, VPN, FLOW) + f"""
+SELECT src_ip, count(*) FILTER (WHERE s = 'f') AS firewall_events, count(*) FILTER (WHERE s = 'f' AND d) AS firewall_denied,
+       count(*) FILTER (WHERE s = 'v') AS vpn_events, count(*) FILTER (WHERE s = 'v' AND d) AS failed_logins,
+       count(DISTINCT u) FILTER (WHERE d) AS users_failed,
+       count(*) FILTER (WHERE s = 'c') AS flow_events, count(*) FILTER (WHERE s = 'c' AND d) AS flow_denied,
+       CAST(coalesce(bool_or(d) FILTER (WHERE s = 'f'), false) AS INT) + CAST(coalesce(bool_or(d) FILTER (WHERE s = 'v'), false) AS INT)
+       + CAST(coalesce(bool_or(d) FILTER (WHERE s = 'c'), false) AS INT) AS denying_sources, min(t) AS first_seen, max(t) AS last_seen
+FROM (SELECT src_ip, 'f' AS s, action = 'DENY' AS d, NULL AS u, {_ACCEPTED} AS t FROM fw
+      UNION ALL SELECT src_ip, 'v', status = 'FAIL', "user", {_ACCEPTED} FROM vpn
+      UNION ALL SELECT src_ip, 'c', action = 'DENY', NULL, {_ACCEPTED} FROM flow)
+WHERE src_ip IS NOT NULL AND src_ip <> '-' GROUP BY src_ip"""
+
+PORT_SCANS_SQL = _with(VERSIONS_CTE, FW, FLOW) + f"""
+, d AS (SELECT substr({_ACCEPTED}, 1, 10) AS day, src_ip, dst_ip, dst_port FROM fw WHERE action = 'DENY' AND src_ip IS NOT NULL
+        UNION ALL SELECT substr({_ACCEPTED}, 1, 10), src_ip, dst_ip, dst_port FROM flow WHERE action = 'DENY' AND src_ip IS NOT NULL),
+t AS (SELECT DISTINCT * FROM d WHERE dst_ip IS NOT NULL AND dst_port IS NOT NULL),
+h AS (SELECT day, src_ip, max(n) AS n FROM (SELECT day, src_ip, count(*) AS n FROM t GROUP BY day, src_ip, dst_ip) GROUP BY ALL),
+p AS (SELECT day, src_ip, max(n) AS n FROM (SELECT day, src_ip, count(*) AS n FROM t GROUP BY day, src_ip, dst_port) GROUP BY ALL)
+SELECT a.day, a.src_ip, a.denied, coalesce(h.n, 0) AS ports_on_one_host, coalesce(p.n, 0) AS hosts_on_one_port
+FROM (SELECT day, src_ip, count(*) AS denied FROM d GROUP BY ALL) a
+LEFT JOIN h ON a.src_ip = h.src_ip AND a.day IS NOT DISTINCT FROM h.day
+LEFT JOIN p ON a.src_ip = p.src_ip AND a.day IS NOT DISTINCT FROM p.day"""
+
+LOGINS_AFTER_FAILURES_SQL = _with(VERSIONS_CTE, VPN) + f"""
+, v AS (SELECT row_number() OVER () AS i, *, CAST({_ACCEPTED} AS TIMESTAMP) AS at FROM vpn WHERE "user" IS NOT NULL)
+SELECT any_value(l.object_key) AS object_key, any_value(l.line_no) AS line_no, any_value(l."user") AS "user",
+       any_value(l."timestamp") AS "timestamp", any_value(l.src_ip) AS src_ip, count(*) AS failures,
+       count(DISTINCT f.src_ip) AS addresses, coalesce(bool_or(f.src_ip = l.src_ip), false) AS same_address
+FROM v l JOIN v f ON l."user" = f."user" AND f.at >= l.at - INTERVAL 1 HOUR AND f.at < l.at
+WHERE l.event_type = 'AUTH_SUCCESS' AND l.status = 'SUCCESS' AND f.status = 'FAIL' GROUP BY l.i HAVING count(*) >= 3"""
+
+REQUIRED_FIELD_ISSUES_SQL = _with(VERSIONS_CTE) + "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT {_q(s.name)} AS source, object_key, line_no, list_filter(["
+    + ", ".join(f"CASE WHEN {_missing(chr(34) + f + chr(34))} THEN {_q(f)} END" for f in s.fields if f != "failure_reason")
+    + f"], lambda x: x IS NOT NULL) AS missing FROM {s.raw_table} JOIN cur USING (object_key, version_id) WHERE source = {_q(s.name)}) WHERE len(missing) > 0"
+    for s in SOURCES
+)
+
 FAILED_AUTH_BY_SOURCE_IP_SQL = _with(VERSIONS_CTE, VPN) + """
 SELECT src_ip, count(*) AS failed_attempts, count(DISTINCT "user") AS users,
        min(substr(""" + _canonical_ts('"timestamp"') + """, 1, 10)) AS first_day,

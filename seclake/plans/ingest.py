@@ -15,6 +15,8 @@ and the append-only logs collapse repeated rows on read.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -23,10 +25,11 @@ from pyspark.sql import functions as F
 
 from seclake.operators.normalize import format_run_time, normalize_table
 from seclake.operators.quality import issues_for_source, manifest_for_source
-from seclake.schemas import SOURCES, source_schema
+from seclake.schemas import SOURCES, with_optional
 from seclake.session import database_name, workspace
 from seclake.sources import lake as L
 from seclake.sources.objects import current_rows, current_versions, newer_than_held, routed_current_versions, select_input_objects
+from seclake.sources.raw_csv import LandedFiles
 from seclake.sources.tables import LogTables, load_tables
 
 
@@ -39,31 +42,34 @@ def open_lake(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet
 
 def ingest_versions(
     spark: SparkSession,
-    tables: LogTables,
+    tables: LogTables | LandedFiles,
     versions: DataFrame,
     lake: L.Lake,
     run_time: dt.datetime | str | None = None,
     sources: tuple[str, ...] | None = None,
+    optional_fields: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Ingest the given file versions into `lake` and return their manifest.
 
     `versions` holds routed file versions: object_key, version_id, source,
-    event_time, size_bytes and the ordering pair `_latest`.
+    event_time, size_bytes and the ordering pair `_latest`. Rows that lack a
+    declared field are flagged, except for those in `optional_fields` (source
+    to field names).
     """
     processed_at = format_run_time(run_time)
-    chosen = [s for s in SOURCES if sources is None or s.name in sources]
+    chosen = {s.name: s for s in with_optional(optional_fields) if sources is None or s.name in sources}
     per_source = {
-        s.name: versions.where(F.col("source") == s.name).select(
+        name: versions.where(F.col("source") == name).select(
             "object_key", "version_id", "size_bytes", "event_time", "_latest"
         )
-        for s in chosen
+        for name in chosen
     }
     # The manifest (one row per file) is used four times below; keep it.
     manifest = reduce(DataFrame.unionByName, [
         manifest_for_source(v.drop("_latest"), tables.raw_for(s), s).join(
             v.select("object_key", "version_id", "_latest"), ["object_key", "version_id"]
         )
-        for s, v in ((source_schema(n), v) for n, v in per_source.items())
+        for s, v in ((chosen[n], v) for n, v in per_source.items())
     ]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Per source: files, rows and issues in this run, plus the files that
@@ -79,7 +85,7 @@ def ingest_versions(
         for name, v in per_source.items():
             if name not in totals:
                 continue
-            schema = source_schema(name)
+            schema = chosen[name]
             without_rows = manifest.where((F.col("source") == name) & (F.col("record_count") == 0)).select("object_key")
             emptied = L.held_files(spark.table(lake.processed_table(name)), without_rows)
             rows = current_rows(tables.raw_for(schema), v)
@@ -138,6 +144,27 @@ def run_batch_ingest(
     return manifest
 
 
+def ingest_folder(spark: SparkSession, folder: str, lake: L.Lake, run_time=None) -> DataFrame:
+    """Ingest the CSV log files below a folder (`raw/<source>/.../<file>.csv`)
+    and return their manifest. Running it again replaces each file's rows."""
+    files = LandedFiles(spark, folder, lake.location("parsed", uuid.uuid4().hex))
+    versions = files.versions()
+    manifest = ingest_versions(spark, files, versions.where(F.col("source").isNotNull()), lake, run_time)
+    L.append_log(versions.where(F.col("source").isNull()).select(
+        "object_key", "version_id", F.col("event_time").alias("first_seen"), "_latest"), lake, "skipped")
+    return manifest
+
+
+def processed_fields(spark: SparkSession, lake: L.Lake) -> DataFrame:
+    """Rows of all processed tables: source, object_key, row_num, fields (in schema order), _has_issues."""
+    return reduce(DataFrame.unionByName, [
+        L.read_processed(spark, lake, s.name).select(
+            F.lit(s.name).alias("source"), "object_key", F.col("line_no").alias("row_num"),
+            F.array(*s.fields).alias("fields"), "_has_issues")
+        for s in SOURCES
+    ])
+
+
 # ------------------------------------------------------------ (spark, dir) jobs
 
 

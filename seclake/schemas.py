@@ -9,7 +9,8 @@ never drift apart.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -46,6 +47,12 @@ class SourceSchema:
     fields: tuple[str, ...]
     decision_column: str
     numeric: dict[str, str] = field(default_factory=dict)
+    #: Declared fields that a row may lack without being flagged.
+    optional: tuple[str, ...] = ()
+
+    @property
+    def required(self) -> tuple[str, ...]:
+        return tuple(f for f in self.fields if f not in self.optional)
 
     def field_type(self, name: str) -> T.DataType:
         """Spark type of a processed column; text unless declared numeric."""
@@ -114,3 +121,12 @@ def source_schema(name: str) -> SourceSchema:
         if s.name == name:
             return s
     raise KeyError(f"unknown log source: {name!r}")
+
+
+def with_optional(optional_fields: Mapping[str, Sequence[str]] | None = None) -> tuple[SourceSchema, ...]:
+    """The sources, with the named fields of each declared optional."""
+    wanted = dict(optional_fields or {})
+    for name, fields in wanted.items():
+        if unknown := set(fields) - set(source_schema(name).fields):
+            raise ValueError(f"{name} has no fields {sorted(unknown)}")
+    return tuple(replace(s, optional=tuple(wanted.get(s.name, ()))) for s in SOURCES)

@@ -237,7 +237,12 @@ MANIFEST_LOG_SCHEMA = (
 def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
     """The current manifest: per key, the row of its latest ingested version."""
     log = _read_log(spark, lake, "manifest", MANIFEST_LOG_SCHEMA)
-    latest = log.groupBy("object_key").agg(
+    others = [c for c in MANIFEST_COLUMNS if c not in ("object_key", "version_id", "event_time")]
+    # A version that is delivered again keeps the time of its first delivery.
+    versions = log.groupBy("object_key", "version_id").agg(
+        F.min("event_time").alias("event_time"), F.max_by(F.struct(*others, "_latest"), "_latest").alias("v")
+    ).select("object_key", "version_id", "event_time", "v.*")
+    latest = versions.groupBy("object_key").agg(
         F.max_by(F.struct(*[c for c in MANIFEST_COLUMNS if c != "object_key"], "_latest"), "_latest").alias("m")
     )
     return latest.select("object_key", *[F.col(f"m.{c}").alias(c) for c in MANIFEST_COLUMNS if c != "object_key"],

@@ -55,6 +55,11 @@ CASES = {
     "severity_heatmap": ("SEVERITY_HEATMAP_SQL", True),
     "vpn_kpis": ("VPN_KPIS_SQL", False),
     "key_findings": ("KEY_FINDINGS_SQL", False),
+    "key_findings_by_day": ("KEY_FINDINGS_BY_DAY_SQL", False),
+    "address_activity": ("ADDRESS_ACTIVITY_SQL", False),
+    "port_scans": ("PORT_SCANS_SQL", False),
+    "logins_after_failures": ("LOGINS_AFTER_FAILURES_SQL", False),
+    "required_field_issues": ("REQUIRED_FIELD_ISSUES_SQL", False),
     "failed_auth_by_source_ip": ("FAILED_AUTH_BY_SOURCE_IP_SQL", True),
     "gateway_imbalance_by_day": ("GATEWAY_IMBALANCE_BY_DAY_SQL", True),
 }

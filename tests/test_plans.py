@@ -60,3 +60,11 @@ def test_day_filter_prunes_partitions(spark):
     text = plan_text(pruned)
     assert "PartitionFilters: [isnotnull(day" in text and "(day#" in text
     assert pruned.count() < df.count()
+
+
+@pytest.mark.parametrize("job, table, most", [
+    ("key_findings", "firewall_raw", 1), ("key_findings", "vpn_raw", 1), ("vpn_kpis", "vpn_raw", 2), ("measures", "vpn_raw", 2),
+])
+def test_tables_are_not_scanned_again(spark, job, table, most):
+    text = plan_text(getattr(batch, job)(spark, data_dir("sf0.001")))
+    assert sum("FileScan" in line and table in line for line in text.splitlines()) <= most

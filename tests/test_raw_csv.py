@@ -5,26 +5,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from seclake.schemas import VPN, VPN_FIELDS
-from seclake.sources.raw_csv import header_names, read_raw_csv
+from seclake.plans.ingest import ingest_folder, processed_fields
+from seclake.sources import lake as L
+from seclake.sources.raw_csv import LandedFiles
 
 BOM = "\ufeff"  # byte-order mark
 
 
 def _write(root: str, key: str, text: str, newline: str = "\n") -> None:
-    folder = os.path.join(root, "object_key=" + key.replace("/", "%2F"))
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8", newline="") as fh:
+    path = os.path.join(root, key)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write(text.replace("\n", newline))
 
 
-def test_header_names():
-    assert header_names(BOM + "a,b, c,a") == ["a", "b", " c", "a__1"]
-
-
-def test_read_binds_by_header_name(spark, tmp_path):
+def test_read_binds_by_header_name(spark, tmp_path, scratch):
     root = str(tmp_path)
     std = ",".join(VPN_FIELDS)
     reordered = ",".join(["user", "timestamp"] + [f for f in VPN_FIELDS if f not in ("user", "timestamp")])
@@ -44,8 +40,7 @@ def test_read_binds_by_header_name(spark, tmp_path):
     }
     for key, (_, text, newline) in files.items():
         _write(root, key, text, newline)
-    listing = spark.createDataFrame([(k, h) for k, (h, _, _) in files.items()], "object_key string, header string")
-    rows = {(r["object_key"], r["row_num"]): r for r in read_raw_csv(spark, root, listing, VPN).collect()}
+    rows = {(r["object_key"], r["line_no"]): r for r in LandedFiles(spark, root, f"{scratch}/parsed").raw_for(VPN).collect()}
 
     assert sorted(rows) == [("raw/vpn/a.csv", 1), ("raw/vpn/a.csv", 2), ("raw/vpn/a.csv", 3), ("raw/vpn/a.csv", 4),
                             ("raw/vpn/b.csv", 1), ("raw/vpn/c.csv", 1)]
@@ -61,3 +56,22 @@ def test_read_binds_by_header_name(spark, tmp_path):
     c1 = rows[("raw/vpn/c.csv", 1)]
     assert c1["auth_method"] is None and c1["failure_reason"] == "timeout"
     assert not any(k == "raw/vpn/empty.csv" for k, _ in rows)
+
+
+def test_a_folder_is_ingested_and_replaced(spark, tmp_path, scratch):
+    header = ",".join(VPN_FIELDS)
+    row = "2026-03-01 10:00:00,d1,AUTH_FAIL,ann,1.1.1.1,vpn-gw-01,password,0,0,fail,timeout"
+    keys = ("raw/vpn/a b+é%20.csv", "raw/site-1/vpn/c.csv", "raw/vpn/nothing.csv", "raw/dns/d.csv", "tmp/vpn/e.csv")
+    for key, text in zip(keys, (f"{header}\n{row}\n{row}\n", f"{header}\n{row}\n", f"{header}\n", "a,b\n1,2\n", f"{header}\n{row}\n")):
+        _write(str(tmp_path), key, text)
+    lake = L.Lake(f"{scratch}/lake", f"folder_{os.path.basename(scratch).replace('-', '_')}")
+    L.register_lake(spark, lake)
+    counts = lambda: {r["object_key"]: r["count"] for r in processed_fields(spark, lake).groupBy("object_key").count().collect()}
+    for _ in range(2):
+        ingest_folder(spark, str(tmp_path), lake)
+        assert counts() == {keys[0]: 2, keys[1]: 1}
+    assert {r["object_key"]: r["record_count"] for r in L.read_manifest(spark, lake).collect()} == {keys[0]: 2, keys[1]: 1, keys[2]: 0}
+    assert [r["object_key"] for r in L.read_skipped(spark, lake).collect()] == [keys[3]]
+    _write(str(tmp_path), keys[0], f"{header}\n")
+    ingest_folder(spark, str(tmp_path), lake)
+    assert counts() == {keys[1]: 1}

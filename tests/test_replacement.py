@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from seclake.plans import ingest
+from seclake.plans import ingest, layouts
 from seclake.plans.views import typed_rows
 from seclake.session import workspace
 from seclake.sources import lake as L
@@ -54,6 +54,14 @@ def test_rows_of_a_run_that_stopped_before_its_manifest_are_cleared(spark, tmp_p
     assert _rows(spark, lake) == {a: 1}
 
 
+def test_day_partitions_of_an_emptied_file_are_cleared(spark, tmp_path):
+    a, b = _write_landed(spark, str(tmp_path))
+    keys = lambda: {r["object_key"] for r in layouts.partitioned_parquet(spark, str(tmp_path), RUN).where("source = 'firewall'").collect()}
+    assert keys() == {a}
+    _notice(spark, f"{tmp_path}/object_events.parquet", a, "a9", 900)
+    assert keys() == set()
+
+
 def test_rows_ahead_of_their_notification_do_not_count(spark, tmp_path):
     a, b = _write_landed(spark, str(tmp_path))
     _land(spark, str(tmp_path), [(a, "a3", 2, *_fw("2026-03-01 10:00:00", "DENY", "9.9.9.9")), (NEW, "n1", 2, *_fw("2026-03-01 10:00:00", "DENY", "9.9.9.9"))])
