@@ -157,7 +157,10 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_rows: int = SH
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of `docs`: key, name (of the row, see `text_name`),
     fingerprint, component_id (the smallest key that chains of near duplicates
-    reach).
+    reach), root (a fingerprint that names the component).
+
+    Components without keys, or with rows under the same key, can share their
+    component_id, but never their root.
 
     Texts without words, null ones included, share the fingerprint 0 and are
     near duplicates of each other. A null key never names a component unless
@@ -168,7 +171,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     groups = connected_components(near_links(prints, max_bits))
     rooted = prints.join(groups, prints.fp == groups.node, "left").select("fp", "least", F.coalesce("component", "fp").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(rooted.join(ids, "root").select("fp", "component_id"), "fp").select(key, "name", F.col("fp").alias("fingerprint"), "component_id")
+    return rows.join(rooted.join(ids, "root").select("fp", "component_id", "root"), "fp").select(
+        key, "name", F.col("fp").alias("fingerprint"), "component_id", "root")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,7 +181,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     Of rows equal in key and text one stays.
     """
     grouped = group_near_duplicates(docs, key, text)
-    kept = grouped.groupBy("component_id").agg(F.min_by("name", F.struct(F.col(key).isNull(), F.col(key), F.col("name"))).alias("name"))
+    kept = grouped.groupBy("root").agg(F.min_by("name", F.struct(F.col(key).isNull(), F.col(key), F.col("name"))).alias("name"))
     named = docs.select(text_name(key, text).alias("name"), F.struct("*").alias("row"))
     return named.join(kept.select("name"), "name").dropDuplicates(["name"]).select("row.*")
 

@@ -80,6 +80,14 @@ def test_near_duplicate_groups(docs, empty, spark):
     assert simhash.group_near_duplicates(empty).count() == 0
 
 
+def test_different_texts_under_null_and_repeated_keys_are_kept(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(WORDS, k=60)) for _ in range(6)]
+    rows = [*zip([None, None, None, 5, 5, 6], texts), (None, texts[0]), (7, texts[3])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    _same(kept, rows[:6])
+
+
 def test_large_shards_split_at_vantage_points_lose_no_link(spark):
     rng = random.Random(5)
     near = [rng.getrandbits(63)]
