@@ -12,8 +12,9 @@ would move many times its size, so buckets are refined only where needed:
    per 70 bytes or so) are sorted into buckets, together with the refined name of
    all text that their windows cover.
 3. Anchors that share their bucket and that name repeat as a whole. Where a
-   bucket holds different texts, the edges of matches, the few hundred bytes
-   around each are compared window by window.
+   bucket holds different texts, the edges of matches, the windows around each
+   are counted over all tasks, so a passage that very many texts share is never
+   gathered in one place. Those that occur once are the ones to keep.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BLOCK = 1 << 21
 POSITION_BITS = 24
 #: A range of window starts is stored as first << RANGE_BITS | length - 1.
 RANGE_BITS = 16
+#: Edges whose windows are named at once, about 3 kB each.
+EDGES = 4096
 
 
 def _refine(names: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -107,58 +110,50 @@ def _find_anchors(window: int):
     return run
 
 
-def _cut_edges(window: int):
-    """The bytes that the windows of each edge cover."""
+def _edge_windows(window: int):
+    """Identifiers of all windows of the edges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, edges = batch.column("name").to_pylist(), batch.column("edges").to_pylist()
+            names, edges = batch.column("name").to_numpy(), batch.column("edges")
             offsets, data = _texts(batch.column("row").field("text"))
-            rows = []
-            for name, start, ranges in zip(names, offsets, edges):
-                for edge in ranges:
-                    first, more = edge["range"] >> RANGE_BITS, edge["range"] & (1 << RANGE_BITS) - 1
-                    rows.append((name, edge["range"], edge["bucket"], edge["copies"], data[start + first:start + first + more + window].tobytes()))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                             ["name", "range", "bucket", "copies", "bytes"])
+            flat = edges.flatten()
+            ranges, bucket, copies = (flat.field(c).to_numpy() for c in ("range", "bucket", "copies"))
+            doc = np.repeat(np.arange(len(names)), edges.value_lengths().to_numpy())
+            for at in range(0, len(ranges), EDGES):
+                some = slice(at, at + EDGES)
+                first, count = ranges[some] >> RANGE_BITS, (ranges[some] & (1 << RANGE_BITS) - 1) + 1
+                size = count + window - 1
+                base = np.cumsum(size) - size
+                grams = _gram_names(data[np.repeat(offsets[doc[some]] + first - base, size) + np.arange(size.sum())])
+                owner = np.repeat(np.arange(len(count)), count)
+                start = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
+                windows = _window_names(grams, base[owner] + start, window)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
+                    names[doc[some]][owner], first[owner] + start, bucket[some][owner], windows.view(np.int64), copies[some][owner])],
+                    ["name", "start", "bucket", "window", "copies"])
 
     return run
 
 
-def _compare_edges(window: int):
-    """Spans of repeated windows at edges; rows come sorted by bucket."""
-    def search(rows: pa.Table) -> pa.RecordBatch:
-        offsets, data = _texts(rows.column("bytes").combine_chunks())
-        lengths = np.diff(offsets) - window + 1
-        base = np.cumsum(lengths) - lengths
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        start = np.arange(len(owner)) - base[owner]
-        grams = _gram_names(data[offsets[0]:offsets[-1]])
-        windows = _window_names(grams, start + offsets[owner] - offsets[0], window)
-        windows = _refine(windows, rows.column("bucket").to_numpy().view(np.uint64)[owner])
-        copies = rows.column("copies").to_numpy()
-        _, place = np.unique(windows, return_inverse=True)
-        repeated = (np.bincount(place, copies[owner])[place] > 1) & (copies[owner] == 1)
-        owner, start = owner[repeated], start[repeated]
-        hit = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else np.empty(0, int)
-        until = np.r_[hit[1:], len(owner)][:len(hit)] - 1
-        first = (rows.column("range").to_numpy()[owner[hit]] >> RANGE_BITS) + start[hit]
-        return pa.RecordBatch.from_arrays([pa.array(rows.column("name").to_numpy()[owner[hit]]), pa.array(first << RANGE_BITS | (start[until] - start[hit]))],
-                                          ["name", "range"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = None
-        for batch in batches:
-            rows = pa.Table.from_batches([*(rows.to_batches() if rows else []), batch])
-            bucket = rows.column("bucket").to_numpy()
-            if len(bucket) and bucket[0] != bucket[-1]:  # the last bucket may go on in the next batch
-                cut = int(np.searchsorted(bucket, bucket[-1]))
-                yield search(rows.slice(0, cut))
-                rows = rows.slice(cut)
-        if rows:
-            yield search(rows)
-
-    return run
+def _repeated_starts(edges: list[int], unique: list[dict[str, int]]) -> list[int]:
+    """Ranges of the window starts in `edges` without the unique ones, which
+    come as blocks of 64 bits."""
+    if not unique:
+        return edges
+    alone = {block["block"]: block["bits"] & (1 << 64) - 1 for block in unique}
+    found = []
+    for packed in edges:
+        first, count = packed >> RANGE_BITS, (packed & (1 << RANGE_BITS) - 1) + 1
+        low, high = first >> 6, first + count - 1 >> 6
+        bits = sum(alone.get(block, 0) << 64 * (block - low) for block in range(low, high + 1)) >> (first & 63)
+        left = ~bits & (1 << count) - 1
+        while left:
+            start = (left & -left).bit_length() - 1
+            run = left >> start
+            length = (~run & run + 1).bit_length() - 1
+            found.append(first + start << RANGE_BITS | length - 1)
+            left &= -1 << start + length
+    return found
 
 
 def _merge(ranges: list[int], window: int) -> list[tuple[int, int]]:
@@ -188,9 +183,9 @@ def _cut_texts(window: int, whole_characters: bool):
         for batch in batches:
             offsets, data = _texts(batch.column("row").field("text"))
             kept, removed, spans = [], [], []
-            for i, (full, more) in enumerate(zip(batch.column("full").to_pylist(), batch.column("more").to_pylist())):
+            for i, (full, edges, unique) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("full", "single", "unique")))):
                 text = data[offsets[i]:offsets[i + 1]].tobytes()
-                cuts = _merge([*(full or []), *(more or [])], window)
+                cuts = _merge([*(full or []), *_repeated_starts(edges or [], unique or [])], window)
                 if whole_characters:
                     cuts = [_whole_characters(text, *cut) for cut in cuts]
                 kept.append(b"".join(text[a:b] for a, b in zip([0, *(end for _, end in cuts)], [*(start for start, _ in cuts), len(text)])))
@@ -224,10 +219,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     marks = cut_lineage(marked.groupBy("name").agg(
         F.collect_list(F.when(F.col("copies") > 1, F.col("range"))).alias("full"),
         F.collect_list(F.when((F.col("a") != F.col("b")) & (F.col("nth") == 1), F.struct("range", "bucket", "copies"))).alias("edges")))
-    edges = rows.join(marks.where(F.size("edges") > 0).select("name", "edges"), "name").mapInArrow(
-        _cut_edges(window), "name long, range long, bucket long, copies long, bytes binary")
-    more = edges.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare_edges(window), "name long, range long")
-    spans = marks.select("name", "full").join(more.groupBy("name").agg(F.collect_list("range").alias("more")), "name", "left")
+    windows = rows.join(marks.where(F.size("edges") > 0).select("name", "edges"), "name").mapInArrow(
+        _edge_windows(window), "name long, start long, bucket long, window long, copies long")
+    unique = windows.groupBy("bucket", "window").agg(F.sum("copies").alias("n"), F.min("name").alias("name"), F.min("start").alias("start")).where("n = 1")
+    blocks = unique.repartition("name").groupBy("name", F.shiftright("start", 6).alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(start & 63 as int))")).alias("bits"))
+    single = F.transform(F.filter("edges", lambda e: e.copies == 1), lambda e: e.range)
+    spans = marks.select("name", "full", single.alias("single")).join(
+        blocks.groupBy("name").agg(F.collect_list(F.struct("block", "bits")).alias("unique")), "name", "left")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long"
     return rows.join(spans, "name", "left").mapInArrow(_cut_texts(window, whole_characters), schema)
 

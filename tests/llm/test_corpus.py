@@ -110,6 +110,19 @@ def test_repeats_are_removed_to_the_byte(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_passage_shared_in_many_surroundings_is_not_gathered_in_one_task(spark):
+    rng = random.Random(4)
+    word = lambda: f"{rng.getrandbits(60):x} "
+    line, passage = "".join(word() for _ in range(8)), "".join(word() for _ in range(18))
+    texts = ["".join(word() for _ in range(20)) + rng.choice([line, passage]) + "".join(word() for _ in range(20)) for _ in range(300)]
+    cut = suffix_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    shared = Counter(text[i:i + 200] for text in texts for i in range(len(text) - 199))
+    gone = [len({j for i in range(len(text) - 199) if shared[text[i:i + 200]] > 1 for j in range(i, i + 200)}) for text in texts]
+    _same(cut.select("row.doc_id", "n_removed").collect(), list(enumerate(gone)))
+    assert 0 in gone and max(gone) >= len(passage)
+    assert not re.search(r"hashpartitioning\(bucket#\w+, \d+\)", cut._jdf.queryExecution().toString())
+
+
 def test_token_records_read_back_what_the_tokenizer_gives(spark, docs, empty, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain, start, expected = Tokenizer.from_file(path), 0, []
