@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -163,6 +164,28 @@ def test_chat_turns_and_loss_read_back(spark):
         assert chat_format.read_loss(row.formatted, row.loss) == "".join(t for r, t in turns if r == "assistant")
 
 
+def test_long_conversations_come_in_parts(spark):
+    # Made-up turns; most belong to no conversation.
+    rng = random.Random(2)
+    rows = [(rng.choice([None, None, 1, 2]), i, rng.choice(["user", "assistant"]), "é<|end|>" * rng.randrange(30)) for i in range(25_000)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = chat_format.format_conversations(turns, 50_000).collect()
+    assert max(len(p.formatted.encode()) for p in parts) < 51_000
+    whole = []
+    for key in (None, 1, 2):
+        own, at = sorted((p for p in parts if p.conv_id == key), key=lambda p: p.start), 0
+        for p in own:
+            assert p.start == at
+            at += len(p.formatted.encode())
+        said = [(r, t) for c, _, r, t in rows if c == key]
+        learned = "".join(t for r, t in said if r == "assistant")
+        assert [turn for p in own for turn in chat_format.read_turns(p.formatted)] == said
+        assert "".join(chat_format.read_loss(p.formatted, p.loss, p.start) for p in own) == learned
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        whole.append((key, len(said), sha("".join(f"{r}\n{t}\n" for r, t in said)), len(learned), sha(learned), sum(len(p.formatted) for p in own)))
+    _same(chat_format.conversation_digests(turns, 50_000).collect(), whole)
+
+
 def test_sampled_segmentations_follow_their_distribution(docs, empty):
     pieces = piece_sampling.Pieces(piece_sampling.default_model())
     keys = np.random.default_rng(1).integers(0, 1 << 62, 20_000).astype(np.uint64)
