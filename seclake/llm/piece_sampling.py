@@ -119,7 +119,7 @@ class Lattice:
         spelled = self.ids[:, 0] < 0
         length = 1 + (codes[spelled] > 0x7F).astype(int) + (codes[spelled] > 0x7FF) + (codes[spelled] > 0xFFFF)
         logp[spelled, 0] = length * pieces.byte_logp
-        mass = np.zeros(total + pieces.longest + 1, np.float32)
+        mass = np.zeros(total + pieces.longest + 1)  # double precision: it adds up over long words
         columns = np.arange(1, pieces.longest + 1)
         order = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))

@@ -200,6 +200,17 @@ def test_sampled_segmentations_follow_their_distribution(docs, empty):
     assert piece_sampling.sample_segmentations(empty, piece_sampling.default_model()).count() == 0
 
 
+def test_chances_hold_in_very_long_words():
+    pieces = piece_sampling.Pieces(piece_sampling.default_model())
+    chances = {pieces.bytes[i]: float(pieces.logp[i]) for i in range(len(pieces.bytes)) if pieces.logp[i] > piece_sampling.NONE}
+    text = "".join(random.Random(6).choices("abcdefgh", k=20_000))
+    (_, logp, _, ids, _), = piece_sampling.sample_texts(pieces, np.array([1], np.uint64), [text], 1)
+    word, total = f" {text}".encode(), [0.0]
+    for end in range(1, len(word) + 1):
+        total.append(np.logaddexp.reduce([total[start] + chances[word[start:end]] for start in range(max(0, end - pieces.longest), end) if word[start:end] in chances]))
+    assert abs(logp[0] - (pieces.logp[ids].astype(float).sum() - total[-1])) < 0.01
+
+
 def test_similar_fingerprints_are_grouped(docs):
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", spot_signatures.signatures(F.col("text")).alias("signatures"))
     sets = {r.doc_id: set(r.signatures) for r in rows.collect()}
