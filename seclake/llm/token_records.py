@@ -42,6 +42,10 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Distinct chunks whose ids a worker remembers (about 250 bytes each).
 REMEMBERED = 1_000_000
 READ_BYTES = 1 << 22
+#: Characters whose chunks are looked up together.
+TOGETHER = 1 << 21
+#: Put between chunks that are encoded together.
+SEPARATOR = "\x1e"
 
 
 class RecordFile(NamedTuple):
@@ -94,21 +98,46 @@ class ChunkEncoder:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.format = "<%dH" if self.id_bytes == 2 else "<%dI"
+        # The separator must be an id of its own, whatever stands beside it.
+        found = self.tokenizer.encode(SEPARATOR, add_special_tokens=False)
+        alone = len(found.ids) == 1 and sum(found.tokens[0] in token for token in self.tokenizer.get_vocab()) == 1
+        self.separator = found.ids[0] if alone else None
         self.ids: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text, `id_bytes` each."""
-        chunks = self._chunks(text)
-        coded = list(map(self.ids.get, chunks))
-        if None in coded:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text, `id_bytes` each. Chunks that are new in any of the texts are encoded together."""
+        cut = [self._chunks(text) for text in texts]
+        new = set().union(*cut).difference(self.ids)
+        if new:
             if len(self.ids) > REMEMBERED:
                 self.ids.clear()
-            new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.ids]
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                ids = found.ids
-                self.ids[chunk] = struct.pack(self.format % len(ids), *ids)
-            coded = map(self.ids.__getitem__, chunks)
-        return b"".join(coded)
+                new = set().union(*cut)
+            self._learn(list(new))
+        return (b"".join(map(self.ids.__getitem__, chunks)) for chunks in cut)
+
+    def encode_in_groups(self, texts: list[str | None]) -> Iterator[bytes]:
+        """`encode` for any number of texts, about TOGETHER characters at a time; null is an empty text."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size > TOGETHER:
+                yield from self.encode(group)
+                group, size = [], 0
+        yield from self.encode(group)
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode chunks: those that keep their ids beside a separator in one text, the others one by one."""
+        together = [c for c in new if c[:1] == " " and SEPARATOR not in c and not c[-1].isspace()] if self.separator is not None else []
+        if together:
+            ids = np.array(self.tokenizer.encode_batch_fast([SEPARATOR.join(together)], add_special_tokens=False)[0].ids, f"<u{self.id_bytes}")
+            data, start = ids.tobytes(), 0
+            for chunk, end in zip(together, [*(np.flatnonzero(ids == self.separator) * self.id_bytes).tolist(), len(data)]):
+                self.ids[chunk] = data[start:end]
+                start = end + self.id_bytes
+        alone = [c for c in new if c not in self.ids]
+        for chunk, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.ids[chunk] = struct.pack(self.format % len(found.ids), *found.ids)
 
     def _chunks(self, text: str) -> list[str]:
         if any(token in text for token in self.special):
@@ -134,8 +163,9 @@ def _write(folder: str, tokenizer: str):
         offset, ids, offsets, end = 0, 0, [], struct.pack(encoder.format % 1, END_ID)
         with store.open_output_stream(f"{path}.{mine}") as out:
             for batch in batches:
-                for key, text in zip(batch.column("key"), batch.column("text")):
-                    coded = encoder.encode(text.as_py() or "") + end
+                texts = batch.column("text").to_pylist()
+                for key, ids_of_text in zip(batch.column("key"), encoder.encode_in_groups(texts)):
+                    coded = ids_of_text + end
                     record = frame(struct.pack("<?q", key.is_valid, key.as_py() or 0) + coded)
                     out.write(record)
                     offsets.append(offset)
@@ -158,7 +188,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, key: str =
     empty table gives files without records. The result has one entry a file.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    written = rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(
+    # How texts begin spreads the rows of a frequent key without changing the order.
+    written = rows.repartitionByRange("key", F.substring("text", 1, 32)).sortWithinPartitions("key", "text").mapInArrow(
         _write(folder, tokenizer), "part long, id_bytes long, records long, ids long").collect()
     files, before = [], 0
     for part, id_bytes, records, ids in sorted(written):

@@ -146,9 +146,11 @@ def test_token_records_read_back_what_the_tokenizer_gives(spark, docs, empty, tm
 def test_chunks_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng, plain, encoder = random.Random(5), Tokenizer.from_file(path), token_records.ChunkEncoder(path)
-    parts = ["a", "B", "é", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "'s", "9", "!", "<|endoftext|>", "𝄞", "​", "\x00"]
-    for text in ("".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)):
-        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+    parts = ["a", "B", "é", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "'s", "9", "!", "<|endoftext|>", "𝄞", "​", "\x00", "\x1e"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)]
+    expected = [np.array(plain.encode(text, add_special_tokens=False).ids, "<u2").tobytes() for text in texts]
+    assert list(encoder.encode_in_groups(texts)) == expected
+    assert [found for text in texts for found in encoder.encode([text])] == expected
 
 
 def test_chat_turns_and_loss_read_back(spark):
