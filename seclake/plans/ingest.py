@@ -48,13 +48,15 @@ def ingest_versions(
     run_time: dt.datetime | str | None = None,
     sources: tuple[str, ...] | None = None,
     optional_fields: Mapping[str, Sequence[str]] | None = None,
+    deliveries: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest the given file versions into `lake` and return their manifest.
 
     `versions` holds routed file versions: object_key, version_id, source,
     event_time, size_bytes and the ordering pair `_latest`. Rows that lack a
     declared field are flagged, except for those in `optional_fields` (source
-    to field names).
+    to field names). `deliveries` (object_key, version_id, event_time) tells the
+    manifest of versions that were delivered, also those not ingested now.
     """
     processed_at = format_run_time(run_time)
     chosen = {s.name: s for s in with_optional(optional_fields) if sources is None or s.name in sources}
@@ -99,8 +101,12 @@ def ingest_versions(
                 [], "source STRING, object_key STRING, row_num BIGINT, field STRING, seq BIGINT, message STRING")
             L.write_issues(lake, all_issues, issue_free)
 
+        described = manifest.select(*L.MANIFEST_COLUMNS, "_latest")
+        if deliveries is not None:
+            described = described.unionByName(deliveries, allowMissingColumns=True)
+        if totals or deliveries is not None:
+            L.append_log(described, lake, "manifest")
         if totals:
-            L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), lake, "manifest")
             L.append_log(
                 manifest.select(
                     "object_key", "version_id",
@@ -144,15 +150,40 @@ def run_batch_ingest(
     return manifest
 
 
-def ingest_folder(spark: SparkSession, folder: str, lake: L.Lake, run_time=None) -> DataFrame:
+def changed_files(files: DataFrame, held: DataFrame) -> DataFrame:
+    """Files (`LandedFiles.versions`) whose version `held` (key, version) lacks: new or overwritten ones."""
+    return files.join(held.select("object_key", "version_id"), ["object_key", "version_id"], "left_anti")
+
+
+def ingest_folder(spark: SparkSession, folder: str, lake: L.Lake, run_time=None, only_changed: bool = False) -> DataFrame:
     """Ingest the CSV log files below a folder (`raw/<source>/.../<file>.csv`)
-    and return their manifest. Running it again replaces each file's rows."""
-    files = LandedFiles(spark, folder, lake.location("parsed", uuid.uuid4().hex))
-    versions = files.versions()
-    manifest = ingest_versions(spark, files, versions.where(F.col("source").isNotNull()), lake, run_time)
-    L.append_log(versions.where(F.col("source").isNull()).select(
-        "object_key", "version_id", F.col("event_time").alias("first_seen"), "_latest"), lake, "skipped")
-    return manifest
+    and return the lake's manifest. Running it again replaces each file's rows.
+
+    With `only_changed`, files that the lake already holds as they are now are
+    not opened. Damaged rows are ingested like all others and reported in the
+    lake's log of damaged rows.
+    """
+    listing = LandedFiles(spark, folder, "").versions()
+    if only_changed:
+        listing = changed_files(listing, L.read_manifest(spark, lake).select("object_key", "version_id")
+                                .union(L.read_skipped(spark, lake).select("object_key", "version_id")))
+    # Files may land or change meanwhile; one look at the folder decides what this run ingests.
+    listing = listing.persist()
+    since = listing.agg(F.min(F.unix_micros("event_time"))).first()[0]
+    files = LandedFiles(spark, folder, lake.location("parsed", uuid.uuid4().hex), since)
+    try:
+        if since is not None:
+            damaged = files.damaged().join(listing, ["object_key", "version_id"], "left_semi")
+            if not damaged.isEmpty():
+                L.append_log(damaged, lake, "damaged")
+            ingest_versions(spark, files, listing.where(F.col("source").isNotNull()), lake, run_time)
+            skipped = listing.where(F.col("source").isNull())
+            if not skipped.isEmpty():
+                L.append_log(skipped.select("object_key", "version_id", F.col("event_time").alias("first_seen"), "_latest"), lake, "skipped")
+    finally:
+        files.discard()
+        listing.unpersist()
+    return L.read_manifest(spark, lake)
 
 
 def processed_fields(spark: SparkSession, lake: L.Lake) -> DataFrame:

@@ -25,7 +25,7 @@ from seclake.schemas import source_schema
 from seclake.session import workspace
 from seclake.sources import lake as L
 from seclake.sources.exports import write_quoted_csv
-from seclake.sources.objects import routed_current_versions
+from seclake.sources.objects import newer_than_held, routed_current_versions
 from seclake.sources.tables import load_tables
 
 
@@ -39,8 +39,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, run_time=None) -> Data
     and pages; return the measures as (measure, value)."""
     tables = load_tables(spark, data_dir)
     lake = open_lake(spark, data_dir, "dashboard_refresh")
-    held = L.read_state(spark, lake).select("object_key", "version_id")
-    todo = routed_current_versions(tables.object_events).join(held, ["object_key", "version_id"], "left_anti")
+    todo = newer_than_held(routed_current_versions(tables.object_events), L.read_manifest(spark, lake))
     ingest_versions(spark, tables, todo, lake, run_time)
     record_skipped(spark, tables.object_events, lake)
 

@@ -208,6 +208,8 @@ def write_issues(lake: Lake, issues: DataFrame, emptied_keys: list[str]) -> None
 def read_processed(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
     """Processed rows of one source, declared fields first, as written."""
     schema = source_schema(source)
+    # Another session, such as a stream's, may have replaced files since this one listed them.
+    spark.catalog.refreshTable(lake.processed_table(source))
     return spark.table(lake.processed_table(source)).select(
         "object_key", "line_no", *schema.fields, *METADATA_FIELDS
     )
@@ -238,10 +240,11 @@ def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
     """The current manifest: per key, the row of its latest ingested version."""
     log = _read_log(spark, lake, "manifest", MANIFEST_LOG_SCHEMA)
     others = [c for c in MANIFEST_COLUMNS if c not in ("object_key", "version_id", "event_time")]
-    # A version that is delivered again keeps the time of its first delivery.
+    # A version that is delivered again keeps the time of its first delivery,
+    # also if it was not ingested then; such deliveries are logged without `_latest`.
     versions = log.groupBy("object_key", "version_id").agg(
         F.min("event_time").alias("event_time"), F.max_by(F.struct(*others, "_latest"), "_latest").alias("v")
-    ).select("object_key", "version_id", "event_time", "v.*")
+    ).select("object_key", "version_id", "event_time", "v.*").where("_latest IS NOT NULL")
     latest = versions.groupBy("object_key").agg(
         F.max_by(F.struct(*[c for c in MANIFEST_COLUMNS if c != "object_key"], "_latest"), "_latest").alias("m")
     )
@@ -249,6 +252,18 @@ def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
                          F.col("m._latest").alias("_latest"))
 
 
+DAMAGED_LOG_SCHEMA = (
+    "source STRING, object_key STRING, version_id STRING, row_num BIGINT, header_fields INT, row_fields INT, bad_utf8 BOOLEAN"
+)
+
+
+def read_damaged(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Damaged rows of the versions that the lake holds."""
+    log = _read_log(spark, lake, "damaged", DAMAGED_LOG_SCHEMA).dropDuplicates(["object_key", "version_id", "row_num"])
+    held = read_manifest(spark, lake).select("object_key", "version_id")
+    return log.join(held, ["object_key", "version_id"], "left_semi").drop("version_id")
+
+
 SKIPPED_LOG_SCHEMA = "object_key STRING, version_id STRING, first_seen TIMESTAMP, _latest STRUCT<event_time: TIMESTAMP, sequencer: STRING>"
 
 

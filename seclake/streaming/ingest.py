@@ -46,13 +46,10 @@ def notification_stream(spark: SparkSession, folder: str, files_per_batch: int =
     )
 
 
-def batch_versions(batch: DataFrame) -> DataFrame:
-    """Per selected key of a micro-batch: its latest version there, routed.
-
-    Carries first_seen of that version within the batch, size, and the
-    ordering pair `_latest` (event_time, sequencer).
-    """
-    per_version = (
+def delivered_versions(batch: DataFrame) -> DataFrame:
+    """Every selected version that a micro-batch delivers, with its first
+    delivery there (event_time), size and last delivery (`_latest`)."""
+    return (
         batch.where(is_log_object("object_key"))
         .groupBy("object_key", "version_id")
         .agg(
@@ -61,14 +58,23 @@ def batch_versions(batch: DataFrame) -> DataFrame:
             F.max(F.struct("event_time", "sequencer")).alias("_latest"),
         )
     )
+
+
+def batch_versions(batch: DataFrame) -> DataFrame:
+    """Per selected key of a micro-batch: its latest version there, routed."""
     return (
-        per_version.groupBy("object_key")
+        delivered_versions(batch).groupBy("object_key")
         .agg(F.max_by(F.struct("version_id", "event_time", "size_bytes", "_latest"), "_latest").alias("v"))
         .select("object_key", "v.*")
         .withColumn("source", route_source("object_key"))
     )
 
 
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """Manifest log rows that only record when versions were first delivered, whether or not they are ingested now."""
+    return delivered_versions(batch).where(route_source().isNotNull()).select("object_key", "version_id", "event_time")
+
+
 class IngestBatches:
     """The `foreachBatch` function of the ingest stream."""
 
@@ -90,7 +96,7 @@ class IngestBatches:
             )
             routed = newer_than_held(versions.where(F.col("source").isNotNull()), L.read_manifest(spark, self.lake))
             run_time = self.run_time or dt.datetime.now(dt.timezone.utc)
-            ingest_versions(spark, self.tables.reopened(), routed, self.lake, run_time)
+            ingest_versions(spark, self.tables.reopened(), routed, self.lake, run_time, deliveries=first_deliveries(batch))
         finally:
             batch.unpersist()
 
@@ -149,7 +155,7 @@ class ManifestBatches:
                 .join(v.select("object_key", "version_id", "_latest"), ["object_key", "version_id"])
             )
         manifest = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), self.lake, "manifest")
+        L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest").unionByName(first_deliveries(batch), allowMissingColumns=True), self.lake, "manifest")
 
 
 def run_manifest_stream(spark: SparkSession, notifications: str, tables: LogTables, lake: L.Lake,

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from seclake.plans import ingest, layouts
+from seclake.plans import ingest, layouts, refresh
 from seclake.plans.views import typed_rows
 from seclake.session import workspace
 from seclake.sources import lake as L
@@ -43,6 +43,32 @@ def test_applying_reuploads_twice_does_not_bring_old_rows_back(spark, tmp_path):
         assert _rows(spark, lake) == {a: 1}
 
 
+def test_dashboard_follows_a_version_that_becomes_current_again(spark, tmp_path):
+    folder = str(tmp_path)
+    a, b = _write_landed(spark, folder)
+    lake = ingest.open_lake(spark, folder, "dashboard_refresh")
+    refresh.refresh_dashboard(spark, folder, RUN)
+    assert _rows(spark, lake) == {a: 1}
+    for version, hours, rows in (("a1", 20, 3), ("a2", 21, 1)):
+        _notice(spark, f"{folder}/object_events.parquet", a, version, hours)
+        refresh.refresh_dashboard(spark, folder, RUN)
+        assert _rows(spark, lake) == {a: rows}
+
+
+def test_streamed_manifest_keeps_the_first_delivery_of_a_version(spark, tmp_path):
+    folder = str(tmp_path)
+    a, b = _write_landed(spark, folder)
+    run = workspace(spark, folder, "manifest", uuid.uuid4().hex[:8])
+    for name, start, result in (("m", S.run_manifest_stream, S.manifest_result), ("i", S.run_ingest_stream, lambda s, lake: L.read_manifest(s, lake))):
+        lake = ingest.open_lake(spark, folder, f"first_{name}")
+        spark.read.parquet(f"{folder}/object_events.parquet").coalesce(1).write.parquet(f"{run}/{name}/feed")
+        start(spark, f"{run}/{name}/feed", load_tables(spark, folder), lake, f"{run}/{name}/checkpoint").awaitTermination()
+        _notice(spark, f"{run}/{name}/feed", a, "a1", 30)
+        start(spark, f"{run}/{name}/feed", load_tables(spark, folder), lake, f"{run}/{name}/checkpoint").awaitTermination()
+        found = {r.object_key: (r.version_id, r.record_count, r.event_time) for r in result(spark, lake).collect()}
+        assert found[a] == ("a1", 3, T0) and found[b][0] == "b2" and len(found) == 4
+
+
 def test_rows_of_a_run_that_stopped_before_its_manifest_are_cleared(spark, tmp_path):
     a, b = _write_landed(spark, str(tmp_path))
     tables, lake = load_tables(spark, str(tmp_path)), ingest.open_lake(spark, str(tmp_path), "stopped")
