@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from seclake.operators import dashboards as D
 from seclake.operators import measures as M
+from seclake.operators import networks
 from seclake.operators import normalize as N
 from seclake.operators import profiling as P
 from seclake.operators import quality as Q
 from seclake.operators import reports as R
 from seclake.operators import threats as T
+from seclake.operators.vpn_usage import open_sessions
 from seclake.plans.views import processed_rows, typed_rows
 from seclake.schemas import SOURCE_NAMES
 from seclake.sources import objects as O
@@ -370,6 +372,17 @@ def logins_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.logins_after_failures(_vpn(spark, data_dir))
 
 
+def denied_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Networks from /32 to /8 that hold a hundredth of the denied traffic."""
+    t = load_tables(spark, data_dir)
+    return networks.denied_networks(typed_rows(t, "firewall"), typed_rows(t, "vpc-flow"))
+
+
+def vpn_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most VPN sessions open at once per gateway and day."""
+    return open_sessions(_vpn(spark, data_dir))
+
+
 #: A successful VPN event has no reason for failure.
 OPTIONAL_FIELDS = {"vpn": ("failure_reason",)}
 

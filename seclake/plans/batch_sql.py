@@ -552,6 +552,57 @@ SELECT any_value(l.object_key) AS object_key, any_value(l.line_no) AS line_no, a
 FROM v l JOIN v f ON l."user" = f."user" AND f.at >= l.at - INTERVAL 1 HOUR AND f.at < l.at
 WHERE l.event_type = 'AUTH_SUCCESS' AND l.status = 'SUCCESS' AND f.status = 'FAIL' GROUP BY l.i HAVING count(*) >= 3"""
 
+
+def _events(source: str, table: str, device: str, user: str, dst_ip: str, dst_port: str, protocol: str, decision: str, size: str) -> str:
+    return f"""SELECT '{source}' AS source, object_key, line_no, substr({_ACCEPTED}, 1, 10) AS day, "timestamp", {device} AS device, {user} AS "user", src_ip,
+       {dst_ip} AS dst_ip, {dst_port} AS dst_port,
+       CASE upper({protocol}) WHEN '6' THEN 'TCP' WHEN '17' THEN 'UDP' WHEN '1' THEN 'ICMP' ELSE upper({protocol}) END AS protocol,
+       {decision} AS decision, try_cast({size} AS BIGINT) AS bytes, _has_issues FROM {table}"""
+
+
+CURATED_EVENTS_SQL = _with(VERSIONS_CTE, FW, VPN, FLOW) + " UNION ALL ".join((
+    _events("firewall", "fw", "device_id", "NULL", "dst_ip", "dst_port", "protocol", "action", "(CAST(bytes_sent AS HUGEINT) + bytes_received)"),
+    _events("vpn", "vpn", "device_id", '"user"', "NULL", "CAST(NULL AS INTEGER)", "CAST(NULL AS VARCHAR)", "status", "bytes_transferred"),
+    _events("vpc-flow", "flow", "interface_id", "NULL", "dst_ip", "dst_port", "protocol", "action", "bytes"),
+))
+
+ADDRESS_SEARCH_SQL = f"""
+SELECT source, object_key, line_no, CASE WHEN src_ip = '198.18.3.9' AND dst_ip = src_ip THEN 'both' WHEN src_ip = '198.18.3.9' THEN 'from' ELSE 'to' END AS direction,
+       * EXCLUDE (source, object_key, line_no)
+FROM ({CURATED_EVENTS_SQL}) WHERE '198.18.3.9' IN (src_ip, dst_ip)"""
+
+DENIED_NETWORKS_SQL = _with(VERSIONS_CTE, FW, FLOW) + r"""
+, d AS (SELECT src_ip AS ip FROM (SELECT action, src_ip FROM fw UNION ALL SELECT action, src_ip FROM flow)
+        WHERE action = 'DENY' AND regexp_full_match(src_ip, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.|$)){4}') AND NOT suffix(src_ip, '.'))
+, t AS (SELECT count(*) AS total FROM d)
+, p AS (SELECT ip, ip || '/32' AS n32, regexp_extract(ip, '^(\d+\.\d+\.\d+)\.', 1) || '.0/24' AS n24,
+               regexp_extract(ip, '^(\d+\.\d+)\.', 1) || '.0.0/16' AS n16, regexp_extract(ip, '^(\d+)\.', 1) || '.0.0.0/8' AS n8 FROM d)
+, r32 AS (SELECT n32 AS n, count(*) AS own FROM p GROUP BY 1 HAVING count(*) * 100 >= (SELECT total FROM t))
+, r24 AS (SELECT n24 AS n, count(*) AS own FROM p WHERE n32 NOT IN (SELECT n FROM r32) GROUP BY 1 HAVING count(*) * 100 >= (SELECT total FROM t))
+, r16 AS (SELECT n16 AS n, count(*) AS own FROM p WHERE n32 NOT IN (SELECT n FROM r32) AND n24 NOT IN (SELECT n FROM r24)
+          GROUP BY 1 HAVING count(*) * 100 >= (SELECT total FROM t))
+, r8 AS (SELECT n8 AS n, count(*) AS own FROM p WHERE n32 NOT IN (SELECT n FROM r32) AND n24 NOT IN (SELECT n FROM r24) AND n16 NOT IN (SELECT n FROM r16)
+         GROUP BY 1 HAVING count(*) * 100 >= (SELECT total FROM t))
+SELECT n AS network, CAST(string_split(n, '/')[2] AS INTEGER) AS prefix, (SELECT count(*) FROM p WHERE n IN (n32, n24, n16, n8)) AS denied, own AS own_denied
+FROM (FROM r32 UNION ALL FROM r24 UNION ALL FROM r16 UNION ALL FROM r8)"""
+
+ACTIVE_USERS_BY_RANGE_SQL = _with(VERSIONS_CTE, VPN) + f"""
+, a AS (SELECT DISTINCT "user", substr({_ACCEPTED}, 1, 10) AS day FROM vpn WHERE status = 'SUCCESS' AND "user" IS NOT NULL AND {_ACCEPTED} IS NOT NULL)
+, d AS (SELECT DISTINCT day FROM a)
+SELECT f.day AS first_day, l.day AS last_day, count(DISTINCT "user") AS active_users
+FROM d f JOIN d l ON f.day <= l.day JOIN a ON a.day BETWEEN f.day AND l.day GROUP BY 1, 2"""
+
+VPN_CONCURRENCY_SQL = _with(VERSIONS_CTE, VPN) + f"""
+, s AS (SELECT vpn_gateway AS gateway, CAST({_ACCEPTED} AS TIMESTAMP) AS closed, closed - to_seconds(session_duration_sec) AS opened FROM vpn
+        WHERE event_type = 'SESSION_END' AND status = 'SUCCESS' AND session_duration_sec BETWEEN 60 AND 28800 AND {_ACCEPTED} IS NOT NULL)
+, p AS (SELECT gateway, unnest(generate_series(date_trunc('day', opened), closed - INTERVAL 1 SECOND, INTERVAL 1 DAY)) AS day, opened, closed FROM s)
+, q AS (SELECT gateway, day, greatest(opened, day) AS opened, least(closed, day + INTERVAL 1 DAY) AS closed FROM p)
+, c AS (SELECT a.gateway, a.day, a.opened AS moment, count(*) AS n FROM (SELECT DISTINCT gateway, day, opened FROM q) a
+        JOIN q b ON a.gateway IS NOT DISTINCT FROM b.gateway AND a.day = b.day AND b.opened <= a.opened AND b.closed > a.opened GROUP BY 1, 2, 3)
+, m AS (SELECT *, row_number() OVER (PARTITION BY gateway, day ORDER BY n DESC, moment) AS i FROM c)
+SELECT m.gateway AS vpn_gateway, strftime(m.day, '%Y-%m-%d') AS day, (SELECT count(*) FROM q WHERE q.gateway IS NOT DISTINCT FROM m.gateway AND q.day = m.day) AS sessions,
+       n AS peak, strftime(moment, '%Y-%m-%dT%H:%M:%S') AS peak_at FROM m WHERE i = 1"""
+
 REQUIRED_FIELD_ISSUES_SQL = _with(VERSIONS_CTE) + "\nUNION ALL\n".join(
     f"SELECT * FROM (SELECT {_q(s.name)} AS source, object_key, line_no, list_filter(["
     + ", ".join(f"CASE WHEN {_missing(chr(34) + f + chr(34))} THEN {_q(f)} END" for f in s.fields if f != "failure_reason")

@@ -59,6 +59,8 @@ CASES = {
     "address_activity": ("ADDRESS_ACTIVITY_SQL", False),
     "port_scans": ("PORT_SCANS_SQL", False),
     "logins_after_failures": ("LOGINS_AFTER_FAILURES_SQL", False),
+    "denied_networks": ("DENIED_NETWORKS_SQL", False),
+    "vpn_concurrency": ("VPN_CONCURRENCY_SQL", False),
     "required_field_issues": ("REQUIRED_FIELD_ISSUES_SQL", False),
     "failed_auth_by_source_ip": ("FAILED_AUTH_BY_SOURCE_IP_SQL", True),
     "gateway_imbalance_by_day": ("GATEWAY_IMBALANCE_BY_DAY_SQL", True),
