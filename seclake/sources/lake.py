@@ -6,6 +6,8 @@ Layout under one root folder:
 * `processed/<source>_logs/object_key=<key>/` - processed rows, text columns
   as logged, one partition per source file (Parquet by default, CSV on
   request);
+* `merged/<source>_logs/merge=<time>/day=<day>/` - rows of many files together,
+  moved there by compaction; `merges/` lists which version of each file;
 * `issues/object_key=<key>/` - the issue log of each file;
 * `manifest/`, `skipped/`, `state/` - append-only logs; readers keep the
   latest row per key, so replays and retries never double anything.
@@ -51,6 +53,12 @@ class Lake:
     def typed_view(self, source: str) -> str:
         return self.table(source_schema(source).processed_table + "_typed")
 
+    def merged_table(self, source: str) -> str:
+        return self.table(source_schema(source).processed_table + "_merged")
+
+    def all_rows_view(self, source: str) -> str:
+        return self.table(source_schema(source).processed_table + "_all")
+
     def location(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -82,8 +90,41 @@ def processed_ddl(lake: Lake, schema: SourceSchema) -> str:
     )
 
 
-def typed_view_ddl(lake: Lake, schema: SourceSchema) -> str:
-    """A view of one processed table with the table's column types applied
+def merged_ddl(lake: Lake, schema: SourceSchema) -> str:
+    """CREATE TABLE for one source's merged rows: many source files a data file, partitioned by merge and day."""
+    cols = ", ".join(f"`{c}` {t}" for c, t in [("object_key", "STRING"), *processed_column_types(schema)])
+    return (
+        f"CREATE TABLE IF NOT EXISTS {lake.merged_table(schema.name)} ({cols}, `merge` STRING, `day` STRING) USING parquet "
+        f"PARTITIONED BY (merge, day) LOCATION '{lake.location('merged', schema.processed_table)}'"
+    )
+
+
+def all_rows_ddl(lake: Lake, schema: SourceSchema) -> str:
+    """A view of one source's rows wherever they are stored.
+
+    Rows of a file in the processed table count first: it was ingested after the
+    last merge. A file's merged rows count if they are of its last merge and
+    of the version that the manifest names; so a re-uploaded file replaces its merged rows, also with none.
+    """
+    cols = ", ".join(ident(c) for c in ["object_key", *[c for c, _ in processed_column_types(schema)]])
+    return f"""CREATE OR REPLACE VIEW {lake.all_rows_view(schema.name)} AS
+        SELECT {cols} FROM {lake.processed_table(schema.name)}
+        UNION ALL
+        SELECT {cols} FROM {lake.merged_table(schema.name)} m
+        LEFT SEMI JOIN ({visible_merges_sql(lake)}) v ON m.object_key = v.object_key AND m.merge = v.merge
+        LEFT ANTI JOIN {lake.processed_table(schema.name)} p ON m.object_key = p.object_key"""
+
+
+def visible_merges_sql(lake: Lake) -> str:
+    """(object_key, merge) of the files whose current version was merged."""
+    return f"""SELECT placed.object_key, placed.last.merge FROM
+        (SELECT object_key, max(struct(merge, version_id)) AS last FROM parquet.`{lake.location('merges')}` GROUP BY object_key) placed
+        JOIN (SELECT object_key, max_by(version_id, _latest) AS version_id FROM parquet.`{lake.location('manifest')}` GROUP BY object_key) held
+        ON placed.object_key = held.object_key AND placed.last.version_id = held.version_id"""
+
+
+def typed_view_ddl(lake: Lake, schema: SourceSchema, merged: bool = False) -> str:
+    """A view of one source's processed rows with the table's column types applied
     (bad numbers read as null), for SQL over the lake."""
     cols = ", ".join(
         ["object_key", "line_no"]
@@ -93,7 +134,7 @@ def typed_view_ddl(lake: Lake, schema: SourceSchema) -> str:
         ]
         + list(METADATA_FIELDS)
     )
-    return f"CREATE OR REPLACE VIEW {lake.typed_view(schema.name)} AS SELECT {cols} FROM {lake.processed_table(schema.name)}"
+    return f"CREATE OR REPLACE VIEW {lake.typed_view(schema.name)} AS SELECT {cols} FROM {lake.all_rows_view(schema.name) if merged else lake.processed_table(schema.name)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -115,6 +156,8 @@ def register_lake(spark: SparkSession, lake: Lake) -> None:
         spark.sql(processed_ddl(lake, s))
         _recover_partitions(spark, lake.processed_table(s.name), lake.location("processed", s.processed_table))
         spark.sql(typed_view_ddl(lake, s))
+    if has_merges(spark, lake):
+        register_merged(spark, lake)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {lake.table('issues')} "
         "(`source` STRING, `row_num` BIGINT, `field` STRING, `seq` BIGINT, `message` STRING, `object_key` STRING) "
@@ -127,6 +170,20 @@ def register_lake(spark: SparkSession, lake: Lake) -> None:
     )
 
 
+def has_merges(spark: SparkSession, lake: Lake) -> bool:
+    return path_exists(spark, lake.location("merges"))
+
+
+def register_merged(spark: SparkSession, lake: Lake) -> None:
+    """Create the merged tables if absent; once files were merged, let the views show their rows."""
+    for s in SOURCES:
+        spark.sql(merged_ddl(lake, s))
+        _recover_partitions(spark, lake.merged_table(s.name), lake.location("merged", s.processed_table))
+        if has_merges(spark, lake):
+            spark.sql(all_rows_ddl(lake, s))
+            spark.sql(typed_view_ddl(lake, s, merged=True))
+
+
 def refresh_lake(spark: SparkSession, lake: Lake) -> None:
     """Make registered tables see files written since they were listed."""
     for s in SOURCES:
@@ -210,7 +267,8 @@ def read_processed(spark: SparkSession, lake: Lake, source: str) -> DataFrame:
     schema = source_schema(source)
     # Another session, such as a stream's, may have replaced files since this one listed them.
     spark.catalog.refreshTable(lake.processed_table(source))
-    return spark.table(lake.processed_table(source)).select(
+    merged = spark.catalog.tableExists(lake.all_rows_view(source))
+    return spark.table(lake.all_rows_view(source) if merged else lake.processed_table(source)).select(
         "object_key", "line_no", *schema.fields, *METADATA_FIELDS
     )
 
