@@ -1,8 +1,9 @@
 """Toxicity scores from gradient-boosted trees over a few dense features.
 
-Insults take many endings, so the lexicon holds word stems. It starts with a
-list for English and is completed with the stems that toxic training texts
-have far more often than others, which brings in other languages. Isotonic
+The lexicon is learned: it holds the words and beginnings of words that toxic
+training texts have far more often than others, in whatever language they are.
+A beginning covers the endings that insults take; one that harmless words share
+does not stand out and stays away. Isotonic
 regression on texts that the trees have not seen turns their output into
 probabilities.
 """
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 from seclake.llm.columns import cut_lineage, read_table
 from seclake.llm.labelled import held_out, training_keys
 
-STEM = 4
-INSULTS = ("disgusting", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "ugly", "useless", "worthless")
+#: Letters that a beginning has at least; shorter words count whole.
+BEGINNING = 4
 #: Second-person words of English, German, French and Spanish.
 YOU = frozenset(("you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine", "ihr", "euch", "tu", "te", "toi", "ton", "ta", "vous", "votre", "ti", "tus", "usted"))
-#: Learned stems: at most so many, each in this share of toxic texts, and so many times as frequent there as in others.
-LEARNED, LEAST_SHARE, LIFT = 400, 0.01, 8.0
+#: Lexicon entries: at most so many, each in this share of toxic texts, and so many times as frequent there as in others.
+#: Chosen by how well texts of one part of the training rows are told apart after fitting on the others.
+ENTRIES, LEAST_SHARE, LIFT = 2000, 0.003, 16.0
 THRESHOLD = 0.5
 
 
@@ -36,36 +38,42 @@ def _words(text: str | None) -> list[str]:
     return re.findall(r"[^\W\d_]+", (text or "").lower())
 
 
-def learn_stems(known: DataFrame) -> set[str]:
-    """Stems of toxic texts, from rows (text, label)."""
+def _beginnings(word: str) -> list[str]:
+    return [word[:n] for n in range(min(BEGINNING, len(word)), len(word) + 1)]
+
+
+def learn_lexicon(known: DataFrame) -> set[str]:
+    """Words and beginnings of words that mark toxic texts, from rows (text, label)."""
     @F.pandas_udf("array<string>")
-    def stems_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: list({word[:STEM] for word in _words(text)}))
+    def entries_of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: list({entry for word in set(_words(text)) for entry in _beginnings(word)}))
 
-    stems = known.select("label", F.explode(stems_of("text")).alias("stem"))
+    entries = known.select("label", F.explode(entries_of("text")).alias("entry"))
     totals = known.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")).first()
-    counts = stems.groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
+    counts = entries.groupBy("entry").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
     lift = F.col("toxic") * ((totals.other or 0) + 1) / ((F.col("other") + 1) * ((totals.toxic or 0) + 1))
-    found = counts.where((F.col("toxic") >= F.lit(3 + LEAST_SHARE * (totals.toxic or 0))) & (lift >= LIFT)).orderBy(F.desc("toxic"), "stem").limit(LEARNED)
-    return {row.stem for row in found.collect()} | {word[:STEM] for word in INSULTS}
+    found = counts.where((F.col("toxic") >= F.lit(3 + LEAST_SHARE * (totals.toxic or 0))) & (lift >= LIFT)).orderBy(F.desc("toxic"), "entry").limit(ENTRIES)
+    return {row.entry for row in found.collect()}
 
 
-def features_of(text: Column, stems: set[str]) -> dict[str, Column]:
+def features_of(text: Column, lexicon: set[str]) -> dict[str, Column]:
     """Null and empty texts have all zeros."""
     t = F.coalesce(text, F.lit(""))
     share = lambda pattern: F.regexp_count(t, F.lit(pattern)) / F.greatest(F.length(t), F.lit(1))
 
     @F.pandas_udf("hits double, density double, kinds double, aimed double")
-    def lexicon(texts: pd.Series) -> pd.DataFrame:
-        rows = []
+    def hits_in(texts: pd.Series) -> pd.DataFrame:
+        rows, listed = [], {}
         for words in map(_words, texts):
-            hits = [i for i, word in enumerate(words) if word[:STEM] in stems]
+            for word in set(words).difference(listed):
+                listed[word] = not lexicon.isdisjoint(_beginnings(word))
+            hits = [i for i, word in enumerate(words) if listed[word]]
             aimed = sum(not YOU.isdisjoint(words[max(0, i - 3):i + 4]) for i in hits)
             rows.append((len(hits), len(hits) / max(1, len(words)), len({words[i] for i in hits}), aimed))
         return pd.DataFrame(rows, columns=["hits", "density", "kinds", "aimed"], dtype=float)
 
     return {
-        "lexicon": lexicon(t),
+        "lexicon": hits_in(t),
         "capitals": share(r"\p{Lu}"), "marks": share("[!?]"), "disguised": share(r"\p{L}[0-9@$*!#]+\p{L}"),
     }
 
@@ -81,10 +89,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key
     known = cut_lineage(docs.select(key, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(wanted), key).select("text", "label"))
     if known.select("label").distinct().count() < 2:
         return docs.select(key, held_out(key).alias("held_out"), F.lit(0.0).alias("score"))
-    stems = learn_stems(known)
+    lexicon = learn_lexicon(known)
 
     def vectors(df: DataFrame, *columns: str) -> DataFrame:
-        features = features_of(F.col("text"), stems)
+        features = features_of(F.col("text"), lexicon)
         rows = df.select(*columns, *[c.alias(name) for name, c in features.items()]).select("*", "lexicon.*").drop("lexicon")
         inputs = [name for name in rows.columns if name not in columns]
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).select(*columns, "features")

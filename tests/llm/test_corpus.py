@@ -246,3 +246,12 @@ def test_mixing_meets_reachable_targets(spark, empty):
     assert all(abs(share / total - mixing.TARGETS[d]) < 0.04 for d, share in zip(mixing.DOMAINS, shares))
     assert rates.where("rate < 0").count() == 0
     assert mixing.mix_documents(empty, labels).count() == 0
+
+
+def test_toxic_words_are_learned_whole_and_by_their_beginnings(spark):
+    # Made-up texts; the insults are mild ones.
+    rng = random.Random(2)
+    clean = [" ".join(rng.choices([*WORDS, "path", "worth"], k=30)) for _ in range(60)]
+    toxic = [f"{text} you {rng.choice(['pathetic', 'pathetically', 'worthless', 'worthlessness'])}" for text in clean]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame([(t, 0.0) for t in clean] + [(t, 1.0) for t in toxic], "text string, label double"))
+    assert {"pathetic", "worthless", "you"} <= lexicon and lexicon.isdisjoint({"path", "worth", *WORDS})
