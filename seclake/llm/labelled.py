@@ -23,3 +23,8 @@ def training_keys(labels: DataFrame, label: str, key: str = "doc_id", rows: int
     """
     usable = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull() & ~held_out(key))
     return usable.groupBy(key).agg(F.max(F.col(label)).cast("double").alias("label")).orderBy(F.xxhash64(key), key).limit(rows)
+
+
+def one_row_per_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """`columns` of the least row of every key, in the order of keys, so that a repeated key cannot crowd out the others."""
+    return rows.groupBy(key).agg(F.min(F.struct(*columns)).alias("row")).orderBy(key).select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclake.llm.columns import cut_lineage, read_table
-from seclake.llm.labelled import held_out, training_keys
+from seclake.llm.labelled import held_out, one_row_per_key, training_keys
 
 BINS = 32
 ROUNDS = 200
@@ -139,13 +139,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", ke
     """key, held_out and score (0 to 1, higher for label 1) of every row of `docs`.
 
     Features are computed once and saved; fitting reads those of at most
-    `TRAINING_ROWS` labelled rows outside the held-out part. Only the text
+    `TRAINING_ROWS` labelled rows outside the held-out part, one a key. Only the text
     enters a score: rows with equal texts get equal scores.
     """
     features = features_of(F.col(text))
     rows = cut_lineage(docs.select(F.col(key), *[c.cast("double").alias(f"f_{name}") for name, c in features.items()]))
     names = [f"f_{name}" for name in features]
-    known = rows.join(training_keys(labels, label, key), key).orderBy(key, *names).select(*names, "label").toPandas().to_numpy(float)
+    known = one_row_per_key(rows.join(training_keys(labels, label, key), key), key, *names, "label").toPandas().to_numpy(float)
     model = fit_additive(known[:, :-1], known[:, -1])
 
     @F.pandas_udf("double")

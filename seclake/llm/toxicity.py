@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclake.llm.columns import cut_lineage, read_table
-from seclake.llm.labelled import held_out, training_keys
+from seclake.llm.labelled import held_out, one_row_per_key, training_keys
 
 #: Letters that a beginning has at least; shorter words count whole.
 BEGINNING = 4
@@ -81,12 +81,13 @@ def features_of(text: Column, lexicon: set[str]) -> dict[str, Column]:
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, held_out and score (0 to 1, higher for label 1) of every row of `docs`.
 
-    Fits on at most `TRAINING_ROWS` labelled rows outside the held-out part:
+    Fits on at most `TRAINING_ROWS` labelled rows, one a key, outside the held-out part:
     four in five for the trees, the rest for the calibration. Only the text
     enters a score. Without both labels among them all scores are 0.
     """
     wanted = cut_lineage(training_keys(labels, label, key))
-    known = cut_lineage(docs.select(key, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(wanted), key).select("text", "label"))
+    texts = docs.select(key, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(wanted), key)
+    known = cut_lineage(one_row_per_key(texts, key, "text", "label"))
     if known.select("label").distinct().count() < 2:
         return docs.select(key, held_out(key).alias("held_out"), F.lit(0.0).alias("score"))
     lexicon = learn_lexicon(known)
