@@ -15,13 +15,10 @@ from seclake.functions.sqltext import ident, present, text
 # Upper-cased decision word -> unified word. Words not listed keep their
 # upper-cased spelling (RESET, SESSION_START, SESSION_END, QUARANTINE, ...).
 ACTION_VOCABULARY = {
-    "ALLOW": "ALLOW", "ACCEPT": "ALLOW",
-    "DENY": "DENY", "REJECT": "DENY", "DROP": "DENY",
-    "RESET": "RESET",
-    "SUCCESS": "SUCCESS", "AUTH_SUCCESS": "SUCCESS",
-    "FAIL": "FAIL", "AUTH_FAIL": "FAIL",
-    "SESSION_START": "SESSION_START",
-    "SESSION_END": "SESSION_END",
+    "ACCEPT": "ALLOW",
+    "REJECT": "DENY", "DROP": "DENY",
+    "AUTH_SUCCESS": "SUCCESS",
+    "AUTH_FAIL": "FAIL",
 }
 
 # Unified words the reports filter on.
@@ -32,10 +29,7 @@ def normalize_action_sql(x: str) -> str:
     """SQL that upper-cases decision word `x` and unifies it; a literal-keyed
     CASE that stays inside generated code. Null and empty give null."""
     upper = f"upper({present(x)})"
-    whens = " ".join(
-        f"WHEN {text(word)} THEN {text(unified)}"
-        for word, unified in ACTION_VOCABULARY.items() if word != unified
-    )
+    whens = " ".join(f"WHEN {text(word)} THEN {text(unified)}" for word, unified in ACTION_VOCABULARY.items())
     return f"CASE {upper} {whens} ELSE {upper} END"
 
 

@@ -54,7 +54,7 @@ def _norm_ts(col: str) -> str:
 
 def _norm_action(col: str) -> str:
     u = f"upper({_nz(col)})"
-    whens = " ".join(f"WHEN {u} = {_q(k)} THEN {_q(v)}" for k, v in ACTION_VOCABULARY.items() if k != v)
+    whens = " ".join(f"WHEN {u} = {_q(k)} THEN {_q(v)}" for k, v in ACTION_VOCABULARY.items())
     return f"(CASE {whens} ELSE {u} END)"
 
 

@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from seclake.operators.changes import row_changes
 from seclake.plans import ingest, layouts, refresh
 from seclake.plans.views import typed_rows
 from seclake.session import workspace
@@ -115,6 +116,15 @@ def test_running_stream_reads_rows_that_land_later(spark, tmp_path):
         query.stop()
 
 
+def test_changes_of_an_upload_count_repeated_rows(spark):
+    schema = L.source_schema("firewall")
+    side = lambda key, *sources: [(key, "v", i, *_fw("2026-03-01 10:00:00", "DENY", src)) for i, src in enumerate(sources)]
+    table = lambda rows: spark.createDataFrame(rows, LANDED_SCHEMAS["firewall_raw"])
+    files = spark.createDataFrame([("a",), ("b",), ("c",)], "object_key string")
+    old, new = table(side("a", "1", "1", "1", "2", None) + side("b", "1")), table(side("a", "", "3", "1", "1", "2", "2"))
+    assert sorted(tuple(r)[1:] for r in row_changes(files, old, new, schema).collect()) == [("a", 5, 6, 4, 1, 2), ("b", 1, 0, 0, 1, 0), ("c", 0, 0, 0, 0, 0)]
+
+
 def test_an_export_is_one_plain_file_in_order(spark, tmp_path):
     path = str(tmp_path / "report.csv")
     for values in (["old"], ['b "x"', "a, y", "c\nz"]):
