@@ -44,6 +44,28 @@ def test_applying_reuploads_twice_does_not_bring_old_rows_back(spark, tmp_path):
         assert _rows(spark, lake) == {a: 1}
 
 
+def test_log_rows_are_not_shuffled_to_find_those_of_reuploaded_files(spark, tmp_path, monkeypatch):
+    _write_landed(spark, str(tmp_path))
+    plans, write = [], L.write_processed
+    monkeypatch.setattr(L, "write_processed", lambda lake, schema, rows, emptied: (
+        plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(lake, schema, rows, emptied)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As if Spark took every listing for large.
+    try:
+        ingest.reingest_replace(spark, str(tmp_path), RUN)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_every_ingested_reupload_is_recorded_as_finished(spark, tmp_path):
+    a, b = _write_landed(spark, str(tmp_path))
+    ingest.reingest_replace(spark, str(tmp_path), RUN)
+    lake = ingest.open_lake(spark, str(tmp_path), "reingest_replace")
+    held = {(r.object_key, r.version_id) for r in L.read_manifest(spark, lake).collect()}
+    assert held and held <= {(r.object_key, r.version_id) for r in L.read_state(spark, lake).collect()}
+
+
 def test_dashboard_follows_a_version_that_becomes_current_again(spark, tmp_path):
     folder = str(tmp_path)
     a, b = _write_landed(spark, folder)
