@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 from seclake.functions.paths import is_log_object, route_source
 from seclake.operators.normalize import apply_types, normalize_table
-from seclake.operators.quality import manifest_for_source
+from seclake.operators.quality import manifest_of_rows
 from seclake.operators.reports import daily_summary_unsorted
 from seclake.plans.ingest import ingest_versions
 from seclake.schemas import source_schema
 from seclake.sources import lake as L
-from seclake.sources.objects import current_rows, newer_than_held
+from seclake.sources.objects import listed_rows, newer_than_held, settled
 from seclake.sources.tables import LANDED_SCHEMAS, LogTables
 
 
@@ -142,16 +142,16 @@ class ManifestBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        routed = newer_than_held(
+        routed = settled(newer_than_held(
             batch_versions(batch).where(F.col("source").isNotNull()), L.read_manifest(spark, self.lake)
-        )
+        ))
         tables = self.tables.reopened()
         parts = []
         for name in ("firewall", "vpn", "vpc-flow"):
             schema = source_schema(name)
             v = routed.where(F.col("source") == name)
             parts.append(
-                manifest_for_source(v.drop("_latest"), tables.raw_for(schema), schema)
+                manifest_of_rows(v.drop("_latest"), listed_rows(tables.raw_for(schema), v), schema)
                 .join(v.select("object_key", "version_id", "_latest"), ["object_key", "version_id"])
             )
         manifest = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -195,17 +195,14 @@ class DailySummaryBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        routed = newer_than_held(
+        routed = settled(newer_than_held(
             batch_versions(batch).where(F.col("source") == "firewall"), L.read_manifest(spark, self.lake)
-        )
+        ))
         schema = source_schema("firewall")
-        raw = self.tables.reopened().raw_for(schema)
-        rows = apply_types(
-            normalize_table(current_rows(raw, routed), schema, self.run_time),
-            schema,
-        )
+        raw = listed_rows(self.tables.reopened().raw_for(schema), routed)
+        rows = apply_types(normalize_table(raw, schema, self.run_time), schema)
         L.append_log(daily_summary_by_file(rows), self.lake, "daily_partials")
-        manifest = manifest_for_source(routed.drop("_latest"), raw, schema).join(
+        manifest = manifest_of_rows(routed.drop("_latest"), raw, schema).join(
             routed.select("object_key", "version_id", "_latest"), ["object_key", "version_id"]
         )
         L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), self.lake, "manifest")
