@@ -1,7 +1,7 @@
 """The curated zone: one table of all events, laid out for searches.
 
 The table is partitioned by day, so a date range reads only its days. Within a
-day, events are dealt to files and sorted by source address, and every file
+day, the events of every file are sorted by source address, and every file
 carries Bloom filters of both addresses. A search for an address then skips
 the row groups whose address range or filter rules it out, without reading
 their rows.
@@ -10,7 +10,6 @@ their rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seclake.operators.curated import EVENT_COLUMNS, EVENTS_SCHEMA, all_events, events_of_address
 from seclake.plans.views import typed_rows
@@ -18,7 +17,7 @@ from seclake.schemas import SOURCE_NAMES
 from seclake.session import database_name, workspace
 from seclake.sources.tables import load_tables
 
-#: Rows a file holds about; smaller files are skipped more precisely.
+#: Rows a file holds at most.
 ROWS_PER_FILE = 4_000_000
 #: Distinct addresses a row group's filters are sized for.
 FILTERED_ADDRESSES = 200_000
@@ -27,14 +26,13 @@ FILTERED_ADDRESSES = 200_000
 def write_events(events: DataFrame, table: str, location: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write `events` as the whole content of `table`, whatever it held before.
 
-    Every day is cut into about as many ranges of addresses as it fills files. The
-    rows of a frequent address are dealt by their file and line as well, so that no task gets them all.
+    Events are dealt by day, and adaptive execution splits a large day over several
+    tasks. So a task sorts about as much whatever the number of events, and a frequent address fills no task on its own.
     """
     spark = events.sparkSession
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({EVENTS_SCHEMA}) USING parquet PARTITIONED BY (day) LOCATION '{location}'")
-    files = max(1, -(-events.count() // rows_per_file))
-    laid_out = events.repartitionByRange(max(files, spark.sparkContext.defaultParallelism), "day", "src_ip", F.xxhash64("object_key", "line_no"))
-    writer = laid_out.sortWithinPartitions("day", "src_ip").select(*[c for c in spark.table(table).columns]).write.format("parquet")
+    laid_out = events.select(*spark.table(table).columns).hint("rebalance", "day").sortWithinPartitions("day", "src_ip")
+    writer = laid_out.write.format("parquet").option("maxRecordsPerFile", rows_per_file)
     for column in ("src_ip", "dst_ip"):
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(f"parquet.bloom.filter.expected.ndv#{column}", str(FILTERED_ADDRESSES))
     writer.partitionBy("day").mode("overwrite").option("path", location).saveAsTable(table)

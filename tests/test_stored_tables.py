@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from seclake.operators.curated import events_of_address
 from seclake.operators.vpn_usage import active_users_between
@@ -40,6 +41,22 @@ def test_a_search_skips_most_events(spark, scratch):
     assert read("8.8.8.8") == (0, 0)
 
 
+def test_a_large_day_is_sorted_by_several_tasks(spark, scratch):
+    """All events are of one day and one address; a task sorts about as much as adaptive execution aims for."""
+    events = spark.range(400_000).repartition(40).selectExpr(
+        "'firewall' AS source", "'k' AS object_key", "id AS line_no", "'2026-03-01' AS day", "'t' AS timestamp", "uuid() AS device", "'u' AS user",
+        "'10.0.0.1' AS src_ip", "'11.0.0.1' AS dst_ip", "1 AS dst_port", "'TCP' AS protocol", "'DENY' AS decision", "id AS bytes", "false AS _has_issues")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        curated.write_events(events, "large_day_events", f"{scratch}/large_day")
+    finally:
+        spark.conf.set(key, before)
+    stored = spark.table("large_day_events").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in stored) == 400_000 and max(r["count"] for r in stored) < 40_000
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_users_of_every_range_match_sql(spark, folder):
     con = duck(data_dir(folder))
