@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from seclake.functions.paths import is_log_object, route_source
 from seclake.operators.normalize import apply_types, normalize_table
-from seclake.operators.quality import manifest_of_rows
+from seclake.operators.quality import manifest_of_rows, marked_rows
 from seclake.operators.reports import daily_summary_unsorted
 from seclake.plans.ingest import ingest_versions
 from seclake.schemas import source_schema
@@ -151,7 +151,7 @@ class ManifestBatches:
             schema = source_schema(name)
             v = routed.where(F.col("source") == name)
             parts.append(
-                manifest_of_rows(v.drop("_latest"), listed_rows(tables.raw_for(schema), v), schema)
+                manifest_of_rows(v.drop("_latest"), marked_rows(listed_rows(tables.raw_for(schema), v), schema), schema)
                 .join(v.select("object_key", "version_id", "_latest"), ["object_key", "version_id"])
             )
         manifest = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -202,7 +202,7 @@ class DailySummaryBatches:
         raw = listed_rows(self.tables.reopened().raw_for(schema), routed)
         rows = apply_types(normalize_table(raw, schema, self.run_time), schema)
         L.append_log(daily_summary_by_file(rows), self.lake, "daily_partials")
-        manifest = manifest_of_rows(routed.drop("_latest"), raw, schema).join(
+        manifest = manifest_of_rows(routed.drop("_latest"), marked_rows(raw, schema), schema).join(
             routed.select("object_key", "version_id", "_latest"), ["object_key", "version_id"]
         )
         L.append_log(manifest.select(*L.MANIFEST_COLUMNS, "_latest"), self.lake, "manifest")

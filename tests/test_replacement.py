@@ -15,7 +15,7 @@ from seclake.plans.views import typed_rows
 from seclake.session import workspace
 from seclake.sources import lake as L
 from seclake.sources.exports import write_quoted_csv
-from seclake.sources.tables import LANDED_SCHEMAS, load_tables
+from seclake.sources.tables import LANDED_SCHEMAS, LogTables, load_tables
 from seclake.streaming import ingest as S
 from tests.test_ingest import FW_HEADER, RUN, T0, _fw, _write_landed
 
@@ -111,6 +111,28 @@ def test_day_partitions_of_an_emptied_file_are_cleared(spark, tmp_path):
     assert keys() == set()
 
 
+def _counted(rows, seen):
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_an_ingest_reads_each_log_twice(spark, tmp_path):
+    _write_landed(spark, str(tmp_path))
+    seen = spark.sparkContext.accumulator(0)
+
+    class Counted(LogTables):
+        def raw_for(self, source):
+            return _counted(super().raw_for(source), seen)
+
+    tables = Counted(spark, str(tmp_path))
+    ingest.run_batch_ingest(spark, tables, ingest.open_lake(spark, str(tmp_path), "counted"), RUN, ("vpn",))
+    assert seen.value == 2 * load_tables(spark, str(tmp_path)).raw_for("vpn").count()  # For the manifest and issues, and for the rows.
+
+
 def test_rows_ahead_of_their_notification_do_not_count(spark, tmp_path):
     a, b = _write_landed(spark, str(tmp_path))
     _land(spark, str(tmp_path), [(a, "a3", 2, *_fw("2026-03-01 10:00:00", "DENY", "9.9.9.9")), (NEW, "n1", 2, *_fw("2026-03-01 10:00:00", "DENY", "9.9.9.9"))])
