@@ -26,6 +26,9 @@ TIMES = [
     ("2026-03-15T14:32:07Z", "2026-03-15T14:32:07Z"),
     ("2026-03-15 14:32:07.123", "2026-03-15 14:32:07.123"),
     ("2026-03-15", "2026-03-15"),
+    ("2026-03-15 14:32:5Z", "2026-03-15 14:32:5Z"),
+    ("2026-03-15 14:32:5 ", "2026-03-15 14:32:5 "),
+    ("2026-04-31T10:00:00", "2026-04-31T10:00:00"),
     ("2026-03-15 14:32:07 ", "2026-03-15 14:32:07 "),
     (" 2026-03-15 14:32:07", " 2026-03-15 14:32:07"),
     ("2026-03-15 14:32:07\n", "2026-03-15 14:32:07\n"),
