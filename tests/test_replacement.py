@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from seclake.operators.changes import row_changes
 from seclake.plans import ingest, layouts, refresh
-from seclake.plans.views import typed_rows
+from seclake.plans.views import processed_rows, typed_rows
+from seclake.schemas import source_schema
 from seclake.session import workspace
 from seclake.sources import lake as L
 from seclake.sources.exports import write_quoted_csv
@@ -120,6 +121,17 @@ def _counted(rows, seen):
     return rows.mapInArrow(count, rows.schema)
 
 
+def test_day_partitions_are_replaced_without_computing_the_rows_again(spark, tmp_path):
+    a, b = _write_landed(spark, str(tmp_path))
+    schema, seen = source_schema("firewall"), spark.sparkContext.accumulator(0)
+    rows = processed_rows(load_tables(spark, str(tmp_path)), "firewall", RUN)
+    table = f"by_day_{uuid.uuid4().hex}"
+    spark.sql(layouts._day_table_ddl(table, f"{tmp_path}/by_day", schema))
+    for times in (1, 2):
+        layouts.write_day_partitioned(spark, _counted(rows, seen), spark.createDataFrame([(a,), (b,)], "object_key string"), table, schema)
+        assert spark.table(table).count() == 1 and seen.value == times
+
+
 def test_an_ingest_reads_each_log_twice(spark, tmp_path):
     _write_landed(spark, str(tmp_path))
     seen = spark.sparkContext.accumulator(0)
