@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from seclake.schemas import VPN, VPN_FIELDS
 from seclake.plans.ingest import ingest_folder, processed_fields
 from seclake.sources import lake as L
@@ -75,3 +77,25 @@ def test_a_folder_is_ingested_and_replaced(spark, tmp_path, scratch):
     _write(str(tmp_path), keys[0], f"{header}\n")
     ingest_folder(spark, str(tmp_path), lake)
     assert counts() == {keys[1]: 1}
+
+
+def test_surplus_fields_and_invalid_bytes_stay_out_of_lacking_columns(spark, tmp_path, scratch):
+    header = ",".join(VPN_FIELDS[:-1])
+    row = [f"v{i}" for i, _ in enumerate(VPN_FIELDS[:-1])]
+    _write(str(tmp_path), "raw/vpn/a.csv", "\n".join([header, ",".join(row), ",".join([*row, "more"]), ",".join(row[:2]), ",".join(row[:-1]) + ",~", ""]))
+    path = tmp_path / "raw/vpn/a.csv"
+    path.write_bytes(path.read_bytes().replace(b"~", b"\xed\xa0\x80"))  # Made-up damage: bytes that are not UTF-8.
+    files = LandedFiles(spark, str(tmp_path), f"{scratch}/parsed")
+    found = [list(r.fields) for r in files.rows().orderBy("line_no").collect()]
+    assert found == [[*row, None], [*row, None], [*row[:2], *[None] * (len(VPN_FIELDS) - 2)], [*row[:-1], "\ufffd" * 3, None]]
+    assert [(r.row_num, r.header_fields, r.row_fields, r.bad_utf8) for r in files.damaged().orderBy("row_num").collect()] == [
+        (2, len(row), len(row) + 1, False), (3, len(row), 2, False), (4, len(row), len(row), True)]
+
+
+def test_parsed_rows_are_saved_without_sorting_them_by_source(spark, tmp_path, scratch, monkeypatch):
+    _write(str(tmp_path), "raw/vpn/a.csv", ",".join(VPN_FIELDS) + "\nx\n")
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **how: (seen.append(int(spark.conf.get(key))), write(self, *args, **how))[1])
+    assert LandedFiles(spark, str(tmp_path), f"{scratch}/parsed").rows().count() == 1
+    assert seen == [3] and spark.conf.get(key) == before
